@@ -74,24 +74,42 @@ def _explained(df: DataFrame, component: str, materialise: bool) -> DataFrame:
     return z.withColumn(f"{component}_json", component_json_col(score_col, columns, zscored))
 
 
+def component_evidence(t: Tables, as_of_date: str = params.DEFAULT_AS_OF_DATE,
+                       write_invalid: bool = True, repos: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Unscored evidence of every component, one row per repository, keyed by component name.
+
+    ``repos`` restricts the evidence to a subset of the catalog (a batch); by default it
+    covers all repositories.
+    """
+    repos = t.repositories if repos is None else repos
+    packages = t.packages.join(repos.select(F.col("id").alias("repository_id")), "repository_id", "left_semi")
+    facts = D.download_facts(packages, t.download_events, t.daily_downloads, t.payloads, as_of_date)
+    return {
+        "security": security_evidence(t.scorecards, repos, write_invalid=write_invalid),
+        "license": repository_licenses(packages, t.license_scores),
+        "popularity": P.popularity_evidence(repos, packages, D.repo_downloads(facts, packages)),
+        "community": C.community_evidence(repos, t.repo_files, t.payloads, t.contributor_commits, t.tweets,
+                                          t.questions, as_of_date),
+        "version": R.versioning_table(packages, t.releases),
+    }
+
+
+def score_evidence(evidence: dict[str, DataFrame], materialise: bool = True) -> dict[str, DataFrame]:
+    """Score, z-score and explain each component over the population given in ``evidence``."""
+    return {
+        "security": evidence["security"].select("repository_id", "security_score",
+                                                security_json_col().alias("security_json")),
+        "license": _explained(evidence["license"], "license", materialise),
+        "popularity": _explained(P.score_popularity(evidence["popularity"]), "popularity", materialise),
+        "community": _explained(C.score_community(evidence["community"]), "community", materialise),
+        "version": _explained(evidence["version"], "version", materialise),
+    }
+
+
 def scored_components(t: Tables, as_of_date: str = params.DEFAULT_AS_OF_DATE,
                       materialise: bool = True) -> dict[str, DataFrame]:
     """Each component scored, z-scored and explained, keyed by component name."""
-    sec = security_evidence(t.scorecards, t.repositories, write_invalid=materialise)
-    security = sec.select("repository_id", "security_score", security_json_col().alias("security_json"))
-    lic = repository_licenses(t.packages, t.license_scores)
-    facts = D.download_facts(t.packages, t.download_events, t.daily_downloads, t.payloads, as_of_date)
-    pop = P.score_popularity(P.popularity_evidence(t.repositories, t.packages, D.repo_downloads(facts, t.packages)))
-    com = C.score_community(C.community_evidence(t.repositories, t.repo_files, t.payloads, t.contributor_commits,
-                                                 t.tweets, t.questions, as_of_date))
-    ver = R.versioning_table(t.packages, t.releases)
-    return {
-        "security": security,
-        "license": _explained(lic, "license", materialise),
-        "popularity": _explained(pop, "popularity", materialise),
-        "community": _explained(com, "community", materialise),
-        "version": _explained(ver, "version", materialise),
-    }
+    return score_evidence(component_evidence(t, as_of_date, write_invalid=materialise), materialise)
 
 
 SCORE_COLUMNS = {"security": "security_score", "license": "license_score", "community": "community_score",
