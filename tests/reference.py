@@ -54,8 +54,8 @@ def canon_rows(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
 
 
-def compare(spark_df, name: str, base_dir: str) -> None:
-    cols, ref = run_duckdb(reference_sql(name), base_dir)
+def compare(spark_df, name: str, base_dir: str, sql: str | None = None) -> None:
+    cols, ref = run_duckdb(sql or reference_sql(name), base_dir)
     got = [tuple(r[c] for c in cols) for r in spark_df.select(*cols).collect()]
     a, b = canon_rows(got), canon_rows(ref)
     assert len(a) == len(b), f"{name}: {len(a)} rows from Spark, {len(b)} from reference SQL"
