@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from repopulse import params
 from repopulse.functions.scoring import MICROS_PER_DAY, normalized, round2
+from repopulse.session import cut_lineage
 from repopulse.sources.tables import Tables
 
 # Case-sensitive substrings that mark a pre-release number.
@@ -230,7 +231,8 @@ def versioning_table(packages: DataFrame, releases: DataFrame) -> DataFrame:
     weighted_freq that is exactly 0.
     """
     kept = kept_releases(repository_releases(packages, releases))
-    classified = classify_releases(kept)
+    # Materialised once: counts, tracks, in-track gaps, mean times and frequencies all read it.
+    classified = cut_lineage(classify_releases(kept).drop("project_id", "number"))
     parallel = detect_parallel(classified)
     counts = release_count_metrics(classified)
     summary = repo_version_summary(packages, releases)
