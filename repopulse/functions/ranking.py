@@ -1,4 +1,11 @@
-"""Distributed global ranking without a single-partition window."""
+"""Ordered operations over whole tables without a single-partition or single-group task.
+
+Both helpers range-partition rows on a total order and sort within partitions, so a
+group holding a large share of all rows is spread over many tasks.  The sorted rows
+are checkpointed once, so every later pass sees the same partitions, and the only
+table that crosses partitions has one row per partition (a size fixed by the
+partition count, which is what makes its broadcast safe).
+"""
 
 from __future__ import annotations
 
@@ -8,23 +15,64 @@ from pyspark.sql import functions as F
 from repopulse.session import cut_lineage
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position by ``order`` (which must be a total order, e.g. end on a key).
+def _partition_count(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _range_sorted(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, with their partition id and an id increasing within it."""
+    n = _partition_count(df, partitions)
+    return cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                       .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
+
+
+def global_position(df: DataFrame, order: list[Column], name: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """Add a 1-based bigint position by ``order`` (which must be a total order, e.g. end on a key).
 
     ``row_number()`` over an unpartitioned window would pull the whole table into one
-    task.  Instead rows are range-partitioned and sorted within partitions, checkpointed
-    once so both passes see the same partitions, and each row's position is its
-    partition's offset (a running sum over one count per partition, which is a table
-    of at most ``partitions`` rows) plus its index inside the partition.
+    task.  Instead each row's position is its partition's offset (a running sum over
+    one count per partition) plus its index inside the partition.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                   .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
-    sorted_rows = cut_lineage(sorted_rows)
+    sorted_rows = _range_sorted(df, order, partitions)
     counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0)))
     ranked = sorted_rows.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")).drop(
+    return ranked.withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first") + 1).drop(
         "_pid", "_mid", "_offset", "_first")
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """``global_position`` as an int column, for tables known to hold fewer than 2^31 rows."""
+    return global_position(df, order, name, partitions).withColumn(name, F.col(name).cast("int"))
+
+
+def previous_in_group(df: DataFrame, group: list[str], order: list[Column], carry: list[str],
+                      name: str = "prev", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: a struct of the ``carry`` columns of the row before each row in its group.
+
+    The row before is taken in ``order`` (which, after the group columns, must be a total
+    order); the struct is NULL for a group's first row and non-NULL otherwise, even when
+    every carried value is NULL.  This is ``lag`` over a window partitioned by ``group``,
+    but a group is not confined to one task: rows are range-partitioned on group and
+    order together, ``lag`` runs inside each range partition, and the first row of a
+    partition takes the last row of the nearest non-empty partition before it.
+    """
+    keys = [F.col(g).asc() for g in group] + list(order)
+    rows = _range_sorted(df, keys, partitions)
+    payload = F.struct(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+                       *[F.col(c).alias(c) for c in carry])
+    within = rows.withColumn("_before", F.lag(payload).over(Window.partitionBy("_pid").orderBy("_mid")))
+    lasts = (rows.groupBy("_pid").agg(F.max_by(payload, "_mid").alias("_last"))
+             .withColumn("_edge", F.lag("_last").over(Window.orderBy("_pid"))))
+    edges = F.broadcast(lasts.select("_pid", "_edge"))
+    joined = within.join(edges, "_pid")
+    before = F.when(F.col("_before").isNull(), F.col("_edge")).otherwise(F.col("_before"))
+    same = None
+    for i, g in enumerate(group):
+        term = before[f"_g{i}"].eqNullSafe(F.col(g))
+        same = term if same is None else same & term
+    prev = F.struct(*[before[c].alias(c) for c in carry])
+    return joined.select(*df.columns, F.when(before.isNotNull() & same, prev).alias(name))

@@ -9,17 +9,20 @@ frequency metrics.  Repositories whose major string falls at least three times
 between adjacent releases keep parallel major lines; their gaps are measured
 per major track instead.
 
-Every step is a window or grouped aggregate keyed by ``repository_id``; the
-windows on (repository), (repository, number) and (repository, major) all reuse
-the single hash partitioning on ``repository_id``.
+Per-repository facts (has a final release, first date of a number, first release of
+a track) are grouped aggregates joined back.  The sequential steps -- the previous
+release, the previous major track, the previous event inside a track -- use
+``previous_in_group``, which range-partitions on repository and release order, so a
+repository with a very long history is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse import params
+from repopulse.functions.ranking import previous_in_group
 from repopulse.functions.scoring import MICROS_PER_DAY, normalized, round2
 from repopulse.session import cut_lineage
 from repopulse.sources.tables import Tables
@@ -34,10 +37,6 @@ def release_order() -> list[Column]:
     return [F.col("published_at").asc_nulls_last(), F.col("version_id").asc()]
 
 
-def _repo_window() -> Window:
-    return Window.partitionBy("repository_id").orderBy(*release_order())
-
-
 def version_parts(number: Column | str = "number") -> dict[str, Column]:
     """Split a version number into major, minor and patch strings.
 
@@ -61,9 +60,10 @@ def repository_releases(packages: DataFrame, releases: DataFrame) -> DataFrame:
 def kept_releases(repo_releases: DataFrame) -> DataFrame:
     """Drop pre-releases unless a repository has only pre-releases."""
     pre = F.col("number").rlike(PRERELEASE_PATTERN)
-    flagged = repo_releases.withColumns({
-        "_pre": pre, "_all_pre": F.bool_and(pre).over(Window.partitionBy("repository_id"))})
-    return flagged.where(~F.col("_pre") | F.col("_all_pre")).drop("_pre", "_all_pre")
+    has_final = (repo_releases.where(~pre).select("repository_id").distinct()
+                 .withColumn("_has_final", F.lit(True)))
+    return (repo_releases.join(has_final, "repository_id", "left")
+            .where(~pre | F.col("_has_final").isNull()).drop("_has_final"))
 
 
 def classify_releases(kept: DataFrame) -> DataFrame:
@@ -73,21 +73,21 @@ def classify_releases(kept: DataFrame) -> DataFrame:
     ``gap_micros`` is the effective-date difference to the previous kept release,
     NULL for the first release and for a zero gap.
     """
-    w = _repo_window()
-    df = kept.withColumns(version_parts())
-    prev = F.lag(F.struct("major", "minor", "patch")).over(w)
+    first_seen = kept.groupBy("repository_id", "number").agg(F.min("published_at").alias("effective_at"))
+    df = kept.withColumns(version_parts()).join(first_seen, ["repository_id", "number"])
+    df = previous_in_group(df, ["repository_id"], release_order(), ["major", "minor", "patch", "effective_at"])
+    prev = F.col("prev")
     release_type = (F.when(prev.isNull(), "FIRST")
                     .when(prev["major"] != F.col("major"), "MAJOR")
                     .when(prev["minor"] != F.col("minor"), "MINOR")
                     .when(prev["patch"] != F.col("patch"), "PATCH")
                     .otherwise("FIRST"))
-    df = df.withColumns({
+    gap = F.unix_micros("effective_at") - F.unix_micros(prev["effective_at"])
+    return df.withColumns({
         "release_type": release_type,
-        "prev_major": F.lag("major").over(w),
-        "effective_at": F.min("published_at").over(Window.partitionBy("repository_id", "number")),
-    })
-    gap = F.unix_micros("effective_at") - F.unix_micros(F.lag("effective_at").over(w))
-    return df.withColumn("gap_micros", F.when(gap != 0, gap))
+        "prev_major": prev["major"],
+        "gap_micros": F.when(gap != 0, gap),
+    }).drop("prev")
 
 
 def micros_to_days(c: Column | str) -> Column:
@@ -114,45 +114,46 @@ def major_track_gaps(classified: DataFrame, parallel: DataFrame) -> DataFrame:
     tracks = (classified.join(par, "repository_id", "left_semi")
               .groupBy("repository_id", "major")
               .agg(F.min_by("effective_at", _order_key()).alias("track_start")))
-    w = Window.partitionBy("repository_id").orderBy("major")
-    gap = F.unix_micros("track_start") - F.unix_micros(F.lag("track_start").over(w))
-    return (tracks.withColumns({"gap_micros": F.when(gap != 0, gap), "_rn": F.row_number().over(w)})
-            .where("_rn > 1").drop("_rn"))
+    tracks = previous_in_group(tracks, ["repository_id"], [F.col("major").asc()], ["track_start"])
+    gap = F.unix_micros("track_start") - F.unix_micros(F.col("prev")["track_start"])
+    return (tracks.where(F.col("prev").isNotNull())
+            .select("repository_id", "major", "track_start", F.when(gap != 0, gap).alias("gap_micros")))
 
 
 def track_event_gaps(classified: DataFrame, parallel: DataFrame) -> DataFrame:
     """Minor and patch event gaps inside each major track of parallel repositories.
 
     Each release after a track's first is compared with that first release: a greater
-    minor string is a minor event (gap since the last minor event or the track start),
-    else a greater patch string is a patch event (gap since the last event of either
-    kind or the track start).
+    minor string is a minor event (gap since the previous minor event or the track
+    start), else a greater patch string is a patch event (gap since the previous event
+    of either kind or the track start).
     """
     par = parallel.where("parallel").select("repository_id")
-    w = Window.partitionBy("repository_id", "major").orderBy(*release_order())
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    df = classified.join(par, "repository_id", "left_semi").withColumns({
-        "_rn": F.row_number().over(w),
-        "_first_minor": F.first("minor").over(w),
-        "_first_patch": F.first("patch").over(w),
-        "_start": F.first("effective_at").over(w),
-    })
-    is_minor = (F.col("_rn") > 1) & (F.col("minor") > F.col("_first_minor"))
-    is_patch = (F.col("_rn") > 1) & ~is_minor & (F.col("patch") > F.col("_first_patch"))
-    df = df.withColumn("event_type", F.when(is_minor, "MINOR").when(is_patch, "PATCH"))
-    # Dates are wrapped in a struct so that a NULL date still counts as the last event.
-    stamp = F.struct(F.col("effective_at").alias("d"))
-    last_minor = F.last(F.when(F.col("event_type") == "MINOR", stamp), ignorenulls=True).over(before)
-    last_event = F.last(F.when(F.col("event_type").isNotNull(), stamp), ignorenulls=True).over(before)
-    df = df.withColumns({
-        "_prev_minor": F.when(last_minor.isNull(), F.col("_start")).otherwise(last_minor["d"]),
-        "_prev_event": F.when(last_event.isNull(), F.col("_start")).otherwise(last_event["d"]),
-    })
-    prev = F.when(F.col("event_type") == "MINOR", F.col("_prev_minor")).otherwise(F.col("_prev_event"))
-    gap = F.unix_micros("effective_at") - F.unix_micros(prev)
-    return (df.where(F.col("event_type").isNotNull())
-            .select("repository_id", "major", "version_id", "event_type",
-                    F.when(gap != 0, gap).alias("gap_micros")))
+    rows = classified.join(par, "repository_id", "left_semi")
+    firsts = (rows.groupBy("repository_id", "major")
+              .agg(F.min_by(F.struct(F.col("version_id").alias("_first_id"), F.col("minor").alias("_first_minor"),
+                                     F.col("patch").alias("_first_patch"), F.col("effective_at").alias("_start")),
+                            _order_key()).alias("_f"))
+              .select("repository_id", "major", "_f.*"))
+    df = rows.join(firsts, ["repository_id", "major"])
+    later = F.col("version_id") != F.col("_first_id")
+    is_minor = later & (F.col("minor") > F.col("_first_minor"))
+    is_patch = later & ~is_minor & (F.col("patch") > F.col("_first_patch"))
+    events = (df.withColumn("event_type", F.when(is_minor, "MINOR").when(is_patch, "PATCH"))
+              .where(F.col("event_type").isNotNull())
+              .select("repository_id", "major", "version_id", "published_at", "effective_at", "event_type", "_start"))
+    track = ["repository_id", "major"]
+    # A minor event counts from the previous minor event; a patch event from the previous event of either kind.
+    minors = previous_in_group(events.where(F.col("event_type") == "MINOR"), track, release_order(), ["effective_at"])
+    patches = previous_in_group(events, track, release_order(), ["effective_at"]).where(
+        F.col("event_type") == "PATCH")
+    out = None
+    for part in (minors, patches):
+        since = F.when(F.col("prev").isNull(), F.col("_start")).otherwise(F.col("prev")["effective_at"])
+        gap = F.unix_micros("effective_at") - F.unix_micros(since)
+        part = part.select("repository_id", "major", "version_id", "event_type", F.when(gap != 0, gap).alias("gap_micros"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def release_count_metrics(classified: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from repopulse.functions.ranking import global_rank
+from repopulse.functions.ranking import global_position, global_rank, previous_in_group
 from repopulse.operators import keywords, security
 from repopulse.plans import runs
 from repopulse.sources.sinks import merge_latest, write_run_snapshot
@@ -107,3 +107,35 @@ def test_keyword_topk_matches_brute_force(spark):
         sims = wv @ dv / (np.linalg.norm(wv, axis=1) * np.linalg.norm(dv))
         best = [w for _, w in sorted(zip(-sims, words))][:3]
         assert got[got.full_name == name].sort_values("rank")["word"].tolist() == best
+
+
+def test_previous_in_group_matches_lag(spark):
+    # One hot group holds most rows, so it spans several range partitions; NULL order values sort last.
+    rng = np.random.default_rng(7)
+    n = 600
+    pdf = pd.DataFrame({"id": range(n), "g": np.where(rng.random(n) < 0.7, 1, rng.integers(2, 9, n)),
+                        "t": rng.integers(0, 50, n).astype(float), "v": rng.integers(0, 1000, n).astype(float)})
+    pdf.loc[::11, "t"] = np.nan
+    pdf.loc[::13, "v"] = np.nan
+    df = spark.createDataFrame(pdf).select(
+        "id", "g", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("t", "v")])
+    got = previous_in_group(df, ["g"], [F.col("t").asc_nulls_last(), F.col("id").asc()], ["v", "id"],
+                            partitions=7).select("id", F.col("prev.id").alias("prev_id"),
+                                                 F.col("prev.v").alias("prev_v"),
+                                                 F.col("prev").isNull().alias("first")).toPandas()
+    ordered = pdf.sort_values(["g", "t", "id"], na_position="last")
+    ordered["prev_id"] = ordered.groupby("g")["id"].shift(1)
+    ordered["prev_v"] = ordered.groupby("g")["v"].shift(1)
+    merged = got.merge(ordered[["id", "prev_id", "prev_v"]], on="id", suffixes=("", "_want"))
+    assert len(merged) == n
+    assert (merged["first"] == merged["prev_id_want"].isna()).all()
+    rest = merged[~merged["first"]]
+    assert (rest["prev_id"] == rest["prev_id_want"]).all()
+    assert ((rest["prev_v"] == rest["prev_v_want"]) | (rest["prev_v"].isna() & rest["prev_v_want"].isna())).all()
+
+
+def test_global_position_is_bigint(spark):
+    df = spark.range(10).withColumn("k", F.col("id") % 3)
+    out = global_position(df, [F.col("k").asc(), F.col("id").desc()], "pos", partitions=4)
+    assert dict(out.dtypes)["pos"] == "bigint"
+    assert sorted(r.pos for r in out.collect()) == list(range(1, 11))
