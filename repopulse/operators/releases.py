@@ -182,9 +182,11 @@ def meantime_metrics(classified: DataFrame, parallel: DataFrame) -> DataFrame:
     in_track = track_event_gaps(classified, parallel).select("repository_id", F.col("event_type").alias("kind"),
                                                              "gap_micros")
     gaps = linear.unionByName(majors).unionByName(in_track)
+    # Mean as an exact integer sum over a count, so the partitioning cannot move a rounding tie.
     means = gaps.groupBy("repository_id").agg(*[
-        round2(micros_to_days(F.avg(F.when(F.col("kind") == k, F.col("gap_micros"))))).alias(
-            f"{k.lower()}_meantime") for k in RELEASE_TYPES])
+        round2(F.try_divide(micros_to_days(F.sum(F.when(F.col("kind") == k, F.col("gap_micros")))),
+                            F.count(F.when(F.col("kind") == k, F.col("gap_micros"))))).alias(f"{k.lower()}_meantime")
+        for k in RELEASE_TYPES])
     out = parallel.select("repository_id", "kept_releases").join(means, "repository_id", "left")
     few = F.col("kept_releases") < 2
     wts = params.RELEASE_MEANTIME_WEIGHTS
