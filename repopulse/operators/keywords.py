@@ -23,27 +23,30 @@ Encoder = Callable[[pd.Series], list]
 
 
 def hashing_encoder(dim: int = 64, n: int = 3) -> Encoder:
-    """Encode a text as L2-normalised counts of hashed character ``n``-grams."""
+    """Encode a text as L2-normalised counts of hashed character ``n``-grams.
+
+    The text is padded with one space on each side; each window of ``n`` code points
+    (the whole padded text when it is shorter) is hashed by a polynomial over its code
+    points, modulo 2^32, which is stable across processes, and counted in bucket
+    ``hash % dim``.  All windows of a text are hashed at once with NumPy.
+    """
     def encode(texts: pd.Series) -> list:
         out = []
         for text in texts.fillna(""):
-            v = np.zeros(dim, dtype=np.float32)
-            padded = f" {text} "
-            for i in range(max(len(padded) - n + 1, 1)):
-                gram = padded[i:i + n]
-                v[(hash_text(gram)) % dim] += 1.0
+            cps = np.frombuffer(f" {text} ".encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+            m = max(len(cps) - n + 1, 1)
+            h = np.zeros(m, dtype=np.uint64)
+            for j in range(min(n, len(cps))):
+                h = (h * np.uint64(_HASH_MULTIPLIER) + cps[j:j + m]) & np.uint64(0xFFFFFFFF)
+            v = np.bincount((h % np.uint64(dim)).astype(np.int64), minlength=dim).astype(np.float32)
             norm = float(np.linalg.norm(v))
             out.append((v / norm if norm else v).tolist())
         return out
     return encode
 
 
-def hash_text(s: str) -> int:
-    """Stable (process-independent) 32-bit FNV-1a hash of a string."""
-    h = 0x811C9DC5
-    for b in s.encode("utf-8"):
-        h = ((h ^ b) * 0x01000193) & 0xFFFFFFFF
-    return h
+# Multiplier of the n-gram polynomial hash (a prime near 10^6).
+_HASH_MULTIPLIER = 1_000_003
 
 
 def latest_documents(repo_files: DataFrame) -> DataFrame:
