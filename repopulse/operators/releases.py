@@ -108,25 +108,17 @@ def _order_key() -> Column:
                     F.col("version_id").alias("v"))
 
 
-def major_track_gaps(classified: DataFrame, parallel: DataFrame) -> DataFrame:
-    """Gaps between the starts of adjacent major tracks (string order) of parallel repositories."""
-    par = parallel.where("parallel").select("repository_id")
-    tracks = (classified.join(par, "repository_id", "left_semi")
-              .groupBy("repository_id", "major")
-              .agg(F.min_by("effective_at", _order_key()).alias("track_start")))
-    tracks = previous_in_group(tracks, ["repository_id"], [F.col("major").asc()], ["track_start"])
-    gap = F.unix_micros("track_start") - F.unix_micros(F.col("prev")["track_start"])
-    return (tracks.where(F.col("prev").isNotNull())
-            .select("repository_id", "major", "track_start", F.when(gap != 0, gap).alias("gap_micros")))
+def parallel_lags(classified: DataFrame, parallel: DataFrame) -> DataFrame:
+    """The sequential steps of parallel repositories, in one ordered pass over three lanes.
 
+    * ``TRACK``: one row per major track, ordered by the major string within the
+      repository; ``prev`` is the previous track.
+    * ``MINOR``: the minor events of a track; ``prev`` is the previous minor event.
+    * ``ANY``: all minor and patch events of a track; ``prev`` is the previous event.
 
-def track_event_gaps(classified: DataFrame, parallel: DataFrame) -> DataFrame:
-    """Minor and patch event gaps inside each major track of parallel repositories.
-
-    Each release after a track's first is compared with that first release: a greater
-    minor string is a minor event (gap since the previous minor event or the track
-    start), else a greater patch string is a patch event (gap since the previous event
-    of either kind or the track start).
+    A release after a track's first is a minor event when its minor string is greater
+    than the first release's, else a patch event when its patch string is greater.
+    Rows carry ``at`` (track start or effective date) and ``_start`` (the track start).
     """
     par = parallel.where("parallel").select("repository_id")
     rows = classified.join(par, "repository_id", "left_semi")
@@ -141,19 +133,37 @@ def track_event_gaps(classified: DataFrame, parallel: DataFrame) -> DataFrame:
     is_patch = later & ~is_minor & (F.col("patch") > F.col("_first_patch"))
     events = (df.withColumn("event_type", F.when(is_minor, "MINOR").when(is_patch, "PATCH"))
               .where(F.col("event_type").isNotNull())
-              .select("repository_id", "major", "version_id", "published_at", "effective_at", "event_type", "_start"))
-    track = ["repository_id", "major"]
-    # A minor event counts from the previous minor event; a patch event from the previous event of either kind.
-    minors = previous_in_group(events.where(F.col("event_type") == "MINOR"), track, release_order(), ["effective_at"])
-    patches = previous_in_group(events, track, release_order(), ["effective_at"]).where(
-        F.col("event_type") == "PATCH")
-    out = None
-    for part in (minors, patches):
-        since = F.when(F.col("prev").isNull(), F.col("_start")).otherwise(F.col("prev")["effective_at"])
-        gap = F.unix_micros("effective_at") - F.unix_micros(since)
-        part = part.select("repository_id", "major", "version_id", "event_type", F.when(gap != 0, gap).alias("gap_micros"))
-        out = part if out is None else out.unionByName(part)
-    return out
+              .select("repository_id", "major", F.col("major").alias("_track"), F.lit(None).cast("string").alias("_okey"),
+                      "published_at", "version_id", "event_type", F.col("effective_at").alias("at"), "_start"))
+    tracks = firsts.select("repository_id", "major", F.lit(None).cast("string").alias("_track"),
+                           F.col("major").alias("_okey"), F.lit(None).cast("timestamp").alias("published_at"),
+                           F.lit(None).cast("bigint").alias("version_id"), F.lit(None).cast("string").alias("event_type"),
+                           F.col("_start").alias("at"), "_start")
+    lanes = (tracks.withColumn("_lane", F.lit("TRACK"))
+             .unionByName(events.where(F.col("event_type") == "MINOR").withColumn("_lane", F.lit("MINOR")))
+             .unionByName(events.withColumn("_lane", F.lit("ANY"))))
+    order = [F.col("_okey").asc(), *release_order()]
+    return previous_in_group(lanes, ["repository_id", "_track", "_lane"], order, ["at"])
+
+
+def major_track_gaps(lags: DataFrame) -> DataFrame:
+    """Gaps between the starts of adjacent major tracks (string order) of parallel repositories."""
+    gap = F.unix_micros("at") - F.unix_micros(F.col("prev")["at"])
+    return (lags.where((F.col("_lane") == "TRACK") & F.col("prev").isNotNull())
+            .select("repository_id", "major", F.col("at").alias("track_start"), F.when(gap != 0, gap).alias("gap_micros")))
+
+
+def track_event_gaps(lags: DataFrame) -> DataFrame:
+    """Minor and patch event gaps inside each major track of parallel repositories.
+
+    A minor event counts from the previous minor event, a patch event from the previous
+    event of either kind; the first event of its lane counts from the track start.
+    """
+    wanted = lags.where(F.when(F.col("event_type") == "MINOR", F.col("_lane") == "MINOR")
+                        .otherwise(F.col("_lane") == "ANY"))
+    since = F.when(F.col("prev").isNull(), F.col("_start")).otherwise(F.col("prev")["at"])
+    gap = F.unix_micros("at") - F.unix_micros(since)
+    return wanted.select("repository_id", "major", "version_id", "event_type", F.when(gap != 0, gap).alias("gap_micros"))
 
 
 def release_count_metrics(classified: DataFrame) -> DataFrame:
@@ -177,9 +187,10 @@ def meantime_metrics(classified: DataFrame, parallel: DataFrame) -> DataFrame:
                               "left_semi")
               .where(F.col("release_type").isin(*RELEASE_TYPES))
               .select("repository_id", F.col("release_type").alias("kind"), "gap_micros"))
-    majors = major_track_gaps(classified, parallel).select("repository_id", F.lit("MAJOR").alias("kind"),
+    lags = parallel_lags(classified, parallel)
+    majors = major_track_gaps(lags).select("repository_id", F.lit("MAJOR").alias("kind"),
                                                            "gap_micros")
-    in_track = track_event_gaps(classified, parallel).select("repository_id", F.col("event_type").alias("kind"),
+    in_track = track_event_gaps(lags).select("repository_id", F.col("event_type").alias("kind"),
                                                              "gap_micros")
     gaps = linear.unionByName(majors).unionByName(in_track)
     # Mean as an exact integer sum over a count, so the partitioning cannot move a rounding tie.
@@ -304,14 +315,14 @@ def parallel_release_detect(spark: SparkSession, base_dir: str) -> DataFrame:
 def parallel_major_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days between starts of adjacent major tracks of parallel repositories."""
     c = _classified(spark, base_dir)
-    return major_track_gaps(c, detect_parallel(c)).select("repository_id", "major",
+    return major_track_gaps(parallel_lags(c, detect_parallel(c))).select("repository_id", "major",
                                                           micros_to_days("gap_micros").alias("gap_days"))
 
 
 def parallel_track_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minor and patch event gaps inside each major track of parallel repositories."""
     c = _classified(spark, base_dir)
-    return track_event_gaps(c, detect_parallel(c)).select(
+    return track_event_gaps(parallel_lags(c, detect_parallel(c))).select(
         "repository_id", "major", "version_id", "event_type", micros_to_days("gap_micros").alias("gap_days"))
 
 

@@ -120,10 +120,10 @@ def _name_is(name: str):
 
 def security_json_col(names=params.SCORECARD_CHECKS) -> Column:
     """JSON explanation: the score, then each listed check with value, reason and description."""
-    kept = last_wins_checks(F.col("check_list"))
     items = []
     for n in names:
-        hit = F.get(F.filter(kept, _name_is(n)), 0)
+        # The last element of that name wins, as in ``last_wins_checks``.
+        hit = F.try_element_at(F.filter(F.col("check_list"), _name_is(n)), F.lit(-1))
         items.append(F.when(hit.isNotNull(), F.to_json(F.struct(
             F.lit(n).alias("column"), hit["score"].alias("actual_value"), hit["reason"].alias("reason"),
             hit["documentation"]["short"].alias("description"))))

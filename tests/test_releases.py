@@ -46,7 +46,7 @@ def test_track_gaps(spark):
     })
     classified = R.classify_releases(R.kept_releases(R.repository_releases(packages, releases)))
     par = R.detect_parallel(classified).withColumn("parallel", R.F.lit(True))
-    rows = R.track_event_gaps(classified, par).orderBy("version_id").collect()
+    rows = R.track_event_gaps(R.parallel_lags(classified, par)).orderBy("version_id").collect()
     minors = [r.gap_micros / 86400e6 for r in rows if r.event_type == "MINOR"]
     patches = [r.gap_micros / 86400e6 for r in rows if r.event_type == "PATCH"]
     assert minors == [30, 5]
