@@ -17,6 +17,9 @@ grouped component tables arrive already hash-partitioned on that key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,8 @@ from repopulse.operators.stats import with_zscores
 from repopulse.session import cut_lineage
 from repopulse.sources.tables import Tables
 
+T = TypeVar("T")
+
 COMPONENTS = ("security", "license", "community", "popularity", "version")
 
 # Columns never listed as sub-components of a JSON explanation.
@@ -74,42 +79,72 @@ def _explained(df: DataFrame, component: str, materialise: bool) -> DataFrame:
     return z.withColumn(f"{component}_json", component_json_col(score_col, columns, zscored))
 
 
-def component_evidence(t: Tables, as_of_date: str = params.DEFAULT_AS_OF_DATE,
-                       write_invalid: bool = True, repos: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Unscored evidence of every component, one row per repository, keyed by component name.
+def in_parallel(builders: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Call each builder from its own driver thread and return their results by name.
+
+    Builders that materialise (checkpoint, write) run their Spark jobs side by side, so
+    independent components share the cluster instead of queueing one after another.
+    """
+    if len(builders) <= 1:
+        return {k: fn() for k, fn in builders.items()}
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {k: pool.submit(fn) for k, fn in builders.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
+def evidence_builders(t: Tables, as_of_date: str = params.DEFAULT_AS_OF_DATE, write_invalid: bool = True,
+                      repos: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """One builder per component of its unscored evidence, one row per repository.
 
     ``repos`` restricts the evidence to a subset of the catalog (a batch); by default it
     covers all repositories.
     """
     repos = t.repositories if repos is None else repos
     packages = t.packages.join(repos.select(F.col("id").alias("repository_id")), "repository_id", "left_semi")
-    facts = D.download_facts(packages, t.download_events, t.daily_downloads, t.payloads, as_of_date)
+
+    def popularity() -> DataFrame:
+        facts = D.download_facts(packages, t.download_events, t.daily_downloads, t.payloads, as_of_date)
+        return P.popularity_evidence(repos, packages, D.repo_downloads(facts, packages))
+
     return {
-        "security": security_evidence(t.scorecards, repos, write_invalid=write_invalid),
-        "license": repository_licenses(packages, t.license_scores),
-        "popularity": P.popularity_evidence(repos, packages, D.repo_downloads(facts, packages)),
-        "community": C.community_evidence(repos, t.repo_files, t.payloads, t.contributor_commits, t.tweets,
-                                          t.questions, as_of_date),
-        "version": R.versioning_table(packages, t.releases),
+        "security": lambda: security_evidence(t.scorecards, repos, write_invalid=write_invalid),
+        "license": lambda: repository_licenses(packages, t.license_scores),
+        "popularity": popularity,
+        "community": lambda: C.community_evidence(repos, t.repo_files, t.payloads, t.contributor_commits, t.tweets,
+                                                  t.questions, as_of_date),
+        "version": lambda: R.versioning_table(packages, t.releases),
     }
 
 
+def component_evidence(t: Tables, as_of_date: str = params.DEFAULT_AS_OF_DATE,
+                       write_invalid: bool = True, repos: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Unscored evidence of every component, one row per repository, keyed by component name."""
+    return in_parallel(evidence_builders(t, as_of_date, write_invalid, repos))
+
+
+def score_component(name: str, evidence: DataFrame, materialise: bool = True) -> DataFrame:
+    """Score, z-score and explain one component over the population in ``evidence``."""
+    if name == "security":
+        return evidence.select("repository_id", "security_score", security_json_col().alias("security_json"))
+    if name == "popularity":
+        evidence = P.score_popularity(evidence)
+    elif name == "community":
+        evidence = C.score_community(evidence)
+    return _explained(evidence, name, materialise)
+
+
 def score_evidence(evidence: dict[str, DataFrame], materialise: bool = True) -> dict[str, DataFrame]:
     """Score, z-score and explain each component over the population given in ``evidence``."""
-    return {
-        "security": evidence["security"].select("repository_id", "security_score",
-                                                security_json_col().alias("security_json")),
-        "license": _explained(evidence["license"], "license", materialise),
-        "popularity": _explained(P.score_popularity(evidence["popularity"]), "popularity", materialise),
-        "community": _explained(C.score_community(evidence["community"]), "community", materialise),
-        "version": _explained(evidence["version"], "version", materialise),
-    }
+    return in_parallel({name: (lambda name=name: score_component(name, evidence[name], materialise))
+                        for name in COMPONENTS})
 
 
 def scored_components(t: Tables, as_of_date: str = params.DEFAULT_AS_OF_DATE,
                       materialise: bool = True) -> dict[str, DataFrame]:
-    """Each component scored, z-scored and explained, keyed by component name."""
-    return score_evidence(component_evidence(t, as_of_date, write_invalid=materialise), materialise)
+    """Each component scored, z-scored and explained, keyed by component name; components run concurrently."""
+    builders = evidence_builders(t, as_of_date, write_invalid=materialise)
+    return in_parallel({name: (lambda name=name: score_component(name, builders[name](), materialise))
+                        for name in COMPONENTS})
 
 
 SCORE_COLUMNS = {"security": "security_score", "license": "license_score", "community": "community_score",
