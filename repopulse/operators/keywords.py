@@ -72,12 +72,19 @@ def embed(df: DataFrame, text_col: str, encoder: Encoder, name: str = "embedding
     return df.withColumn(name, run(F.col(text_col)))
 
 
+def unit_vector(v: Column) -> Column:
+    """``v`` scaled to length 1 (as doubles); NULL for a zero or NULL vector."""
+    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+    return F.when(norm > 0, F.transform(v, lambda x: x.cast("double") / norm))
+
+
+def dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+
+
 def cosine(a: Column, b: Column) -> Column:
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0),
-                      lambda acc, x: acc + x)
-    na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return F.when((na > 0) & (nb > 0), dot / (na * nb))
+    """Cosine similarity of two vectors; NULL when either has zero length."""
+    return dot(unit_vector(a), unit_vector(b))
 
 
 def readme_documents(repo_files: DataFrame) -> DataFrame:
@@ -95,10 +102,18 @@ def embedded_corpus(docs: DataFrame, encoder: Encoder, stop_words=params.STOP_WO
 def nearest_keywords(docs: DataFrame, encoder: Encoder, k: int = params.TOPK_KEYWORDS,
                      stop_words=params.STOP_WORDS) -> DataFrame:
     """Per document, the ``k`` candidate words nearest its vector by cosine, ranked from 1."""
+    # Each document fans out into one row per candidate word, so its partitions are set by
+    # count (a number is kept as given by adaptive execution) rather than by their small size
+    # in bytes.  The keys are listed path first: the same keys in the order of the document
+    # aggregate below would make this shuffle look redundant and be dropped.
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.repartition(n, "path", "full_name")
     doc_vecs, cands, word_vecs = embedded_corpus(docs, encoder, stop_words)
-    scored = (cands.join(word_vecs, "word").join(doc_vecs.withColumnRenamed("embedding", "doc_embedding"),
-                                                 ["full_name", "path"])
-              .withColumn("similarity", cosine(F.col("doc_embedding"), F.col("embedding"))))
+    # Vectors are scaled to unit length once each, so a pair's cosine is one dot product.
+    words = word_vecs.select("word", unit_vector(F.col("embedding")).alias("unit"))
+    doc_units = doc_vecs.select("full_name", "path", unit_vector(F.col("embedding")).alias("doc_unit"))
+    scored = (cands.join(words, "word").join(doc_units, ["full_name", "path"])
+              .withColumn("similarity", dot(F.col("doc_unit"), F.col("unit"))))
     w = Window.partitionBy("full_name", "path").orderBy(F.col("similarity").desc_nulls_last(), F.col("word"))
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("full_name", "path", "word", "similarity", "rank"))

@@ -3,6 +3,7 @@
 import tempfile
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -139,3 +140,11 @@ def test_global_position_is_bigint(spark):
     out = global_position(df, [F.col("k").asc(), F.col("id").desc()], "pos", partitions=4)
     assert dict(out.dtypes)["pos"] == "bigint"
     assert sorted(r.pos for r in out.collect()) == list(range(1, 11))
+
+
+def test_cosine_of_unnormalised_and_zero_vectors(spark):
+    df = spark.createDataFrame([([3.0, 4.0], [6.0, 8.0]), ([1.0, 0.0], [0.0, 2.0]), ([0.0, 0.0], [1.0, 1.0]),
+                                ([1.0, 1.0], [-1.0, -1.0])], "a array<float>, b array<float>")
+    got = [r.c for r in df.select(keywords.cosine(F.col("a"), F.col("b")).alias("c")).collect()]
+    assert got[0] == pytest.approx(1.0) and got[1] == pytest.approx(0.0)
+    assert got[2] is None and got[3] == pytest.approx(-1.0)
