@@ -1,5 +1,7 @@
 """Storage round trips, merges, streaming restarts, batch resume and distributed ranking."""
 
+import glob
+import shutil
 import tempfile
 
 import numpy as np
@@ -53,6 +55,36 @@ def test_event_stream_counts_once_across_restarts(spark, odd_dir):
     assert got.exceptAll(brute.withColumnRenamed("count", "downloads")).count() == 0
 
 
+def test_event_stream_counts_late_events_and_replays_once(spark):
+    # Made-up events: ids repeat across files, and one event lands 60 days after its download.
+    src = tempfile.mkdtemp(prefix="events-")
+    batches = [
+        [(1, "a", day(0)), (2, "a", day(0)), (3, "b", day(1))],
+        [(2, "a", day(0)), (4, "a", day(70)), (5, "B", day(70)), (6, "a", day(0))],
+        [(3, "b", day(1)), (7, "", day(1)), (6, "a", day(0))],
+    ]
+    for i, rows in enumerate(batches):
+        recs = [{"event_id": e, "package": p, "version": "1", "downloaded_at": d, "file_type": "wheel",
+                 "received_at": d if e != 6 else day(60)} for e, p, d in rows]
+        frame(spark, "download_events", recs).coalesce(1).write.parquet(f"{src}/part{i}")
+    files = tempfile.mkdtemp(prefix="event-files-")
+    for i in range(len(batches)):
+        shutil.copy(glob.glob(f"{src}/part{i}/*.parquet")[0], f"{files}/events{i}.parquet")
+    root = tempfile.mkdtemp(prefix="stream-")
+    stream.run_event_stream(spark, files, root, f"{root}/_ckpt")
+    stream.run_event_stream(spark, files, root, f"{root}/_ckpt")
+    got = {(r.package, r.day.isoformat(), r.downloads) for r in stream.daily_counts(spark, root).collect()}
+    want = {("a", "2020-01-01", 3), ("b", "2020-01-02", 1), ("", "2020-01-02", 1), ("a", "2020-03-11", 1),
+            ("B", "2020-03-11", 1)}
+    assert got == want
+    # Replaying the last micro-batch (same id, same rows) changes nothing.
+    last = frame(spark, "download_events", [{"event_id": e, "package": p, "downloaded_at": d, "version": "1",
+                                              "file_type": "wheel", "received_at": d} for e, p, d in batches[2]])
+    stream._process_batch(root)(last, 2)
+    again = {(r.package, r.day.isoformat(), r.downloads) for r in stream.daily_counts(spark, root).collect()}
+    assert again == want
+
+
 def test_batch_resume_writes_each_repository_once(spark, odd_dir):
     df = runs.evidence_batch_resume(spark, odd_dir, batches=3, out_root=tempfile.mkdtemp(prefix="batches-"))
     repos = read_table(spark, odd_dir, "repositories")
