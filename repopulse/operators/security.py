@@ -15,26 +15,37 @@ from pyspark.sql import functions as F
 
 from repopulse import params
 from repopulse.session import checkpoint_dir
+from repopulse.sources.sinks import overwrite_table
 from repopulse.sources.tables import Tables
 
 GITHUB_PREFIX = "github.com/"
 
 
-def validation_failure() -> Column:
-    """Name of the first rule a report breaks, or NULL for a valid report."""
-    date_ok = F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(F.col("date"), "yyyy-MM-dd").isNotNull()
-    name_ok = F.col("repo.name").rlike(r"^[^/]+/[^/]+/[^/]+$")
-    checks_ok = F.coalesce(F.size("checks") > 0, F.lit(False))
-    score_ok = F.col("score").isNull() | F.col("score").between(0, 10)
-    return (F.when(~F.coalesce(date_ok, F.lit(False)), F.lit("date"))
-            .when(~F.coalesce(name_ok, F.lit(False)), F.lit("repo_name"))
-            .when(~checks_ok, F.lit("checks"))
-            .when(~score_ok, F.lit("score")))
+# Validation rules in the order they are checked.  The evidence for scoring needs only a
+# date and a repository name; ingestion also requires checks and a score in range.
+INGEST_RULES = ("date", "repo_name", "checks", "score")
+EVIDENCE_RULES = ("date", "repo_name")
 
 
-def split_reports(scorecards: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validation_failure(rules=INGEST_RULES) -> Column:
+    """Name of the first of ``rules`` a report breaks, or NULL for a valid report."""
+    ok = {
+        "date": F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+        & F.try_to_date(F.col("date"), "yyyy-MM-dd").isNotNull(),
+        "repo_name": F.col("repo.name").rlike(r"^[^/]+/[^/]+/[^/]+$"),
+        "checks": F.size("checks") > 0,
+        "score": F.col("score").isNull() | F.col("score").between(0, 10),
+    }
+    failure = None
+    for rule in rules:
+        broken = ~F.coalesce(ok[rule], F.lit(False))
+        failure = F.when(broken, F.lit(rule)) if failure is None else failure.when(broken, F.lit(rule))
+    return failure
+
+
+def split_reports(scorecards: DataFrame, rules=INGEST_RULES) -> tuple[DataFrame, DataFrame]:
     """(valid reports, invalid reports with a ``failed_rule`` column)."""
-    flagged = scorecards.withColumn("failed_rule", validation_failure())
+    flagged = scorecards.withColumn("failed_rule", validation_failure(rules))
     return (flagged.where(F.col("failed_rule").isNull()).drop("failed_rule"),
             flagged.where(F.col("failed_rule").isNotNull()))
 
@@ -104,7 +115,7 @@ def latest_reports(valid: DataFrame, repos: DataFrame) -> DataFrame:
 
 def security_evidence(scorecards: DataFrame, repos: DataFrame, quarantine_dir: str | None = None,
                       write_invalid: bool = True) -> DataFrame:
-    valid, invalid = split_reports(scorecards)
+    valid, invalid = split_reports(scorecards, EVIDENCE_RULES)
     if write_invalid:
         write_quarantine(invalid, quarantine_dir)
     latest = latest_reports(valid, repos)
@@ -162,10 +173,18 @@ def scorecard_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     return t.repositories.join(matched, "id", "left_anti").select("id", "full_name")
 
 
-def security_evidence_build(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Latest valid report per catalog repository: score x 10, date and checks."""
+def security_evidence_build(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Latest valid report per catalog repository (score x 10, date and checks), written and read back.
+
+    Reports failing the date or name rule go to quarantine; the evidence is written as a
+    new version of the table at ``out_dir`` (default: a fresh folder under the checkpoint
+    folder).
+    """
     t = Tables(spark, base_dir)
-    return security_evidence(t.scorecards, t.repositories, quarantine_dir).drop("check_list")
+    evidence = security_evidence(t.scorecards, t.repositories, quarantine_dir).drop("check_list")
+    root = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/security_evidence/{uuid.uuid4().hex}"
+    return overwrite_table(evidence, root)
 
 
 def security_json(spark: SparkSession, base_dir: str) -> DataFrame:

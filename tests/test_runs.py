@@ -126,6 +126,21 @@ def test_security_latest_report_and_last_duplicate(spark):
     assert [r.failed_rule for r in invalid.collect()] == ["date"]
 
 
+def test_evidence_keeps_reports_only_ingestion_rejects(spark, odd_dir):
+    # Made-up report: valid date and name, but no checks and an out-of-range score.
+    repos = frame(spark, "repositories", [{"id": 1, "full_name": "o/a", "host_type": "GitHub", "forks_count": 0,
+                                           "open_issues_count": 0, "stargazers_count": 0, "created_at": day(0)}])
+    reports = frame(spark, "scorecards", [
+        {"date": "2024-01-01", "repo": {"name": "github.com/o/a", "commit": "c1"}, "score": 12.0, "checks": []}])
+    ev = security.security_evidence(reports, repos, write_invalid=False).collect()
+    assert len(ev) == 1 and ev[0].security_score == 120.0 and ev[0].checks == {}
+    _, invalid = security.split_reports(reports)
+    assert [r.failed_rule for r in invalid.collect()] == ["checks"]
+    out = tempfile.mkdtemp(prefix="security-evidence-")
+    written = security.security_evidence_build(spark, odd_dir, quarantine_dir=f"{out}/q", out_dir=f"{out}/ev")
+    assert written.count() == spark.read.parquet(f"{out}/ev").count() > 0
+
+
 def test_keyword_topk_matches_brute_force(spark):
     # Invented README texts for the test.
     texts = {"o/a": "Steering council votes on the charter", "o/b": "fast parser for parser people parser"}
