@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,19 +34,24 @@ def build_session(app_name: str = "repopulse", master: str | None = None, shuffl
     return builder.getOrCreate()
 
 
+# Components are materialised from several driver threads; the folder is chosen once.
+_CHECKPOINT_LOCK = threading.Lock()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster that setting must point at shared storage.  Only when it is unset
     (a local session, as in tests) is a fresh local folder created and registered.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
-        current = tempfile.mkdtemp(prefix="repopulse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    with _CHECKPOINT_LOCK:
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
+            current = tempfile.mkdtemp(prefix="repopulse-ckpt-")
+            spark.conf.set("spark.checkpoint.dir", current)
+        spark.sparkContext.setCheckpointDir(current)
     return current
 
 
