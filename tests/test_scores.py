@@ -1,5 +1,6 @@
 """Worked examples of the component formulas, on small rows built here."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,35 @@ def test_round2_matches_binary_rounding(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r[0] for r in df.select(round2("x")).collect()]
     assert got == [float(np.round(v, 2)) + 0.0 for v in vals]
+
+
+def test_contributor_spread_matches_sequential_count(spark):
+    # Random made-up commit counts per repository, with ties, zeros and a sole author.
+    rng = np.random.default_rng(11)
+    repos = {f"o/r{i}": [int(x) for x in rng.integers(0, 30, rng.integers(1, 12))] for i in range(40)}
+    repos["o/sole"] = [17]
+    repos["o/ex"] = [30, 20, 20, 20, 10]
+    rows = [{"full_name": name, "contributor_id": j, "commits": c, "fetched_at": None}
+            for name, counts in repos.items() for j, c in enumerate(counts)]
+    got = {r.full_name: r.contrib_stats for r in C.contributor_spread(frame(spark, "contributor_commits", rows)).collect()}
+    for name, counts in repos.items():
+        total, running, kept = sum(counts), 0, 0
+        for c in sorted(counts, reverse=True):
+            running += c
+            if 100 * running < 55 * total:
+                kept += 1
+        assert got[name] == kept, (name, counts)
+    assert got["o/ex"] == 2 and got["o/sole"] == 0
+
+
+@pytest.mark.parametrize("metric", ["contributions_count", "subscribers_count", "dependent_repos_count",
+                                    "stargazers_count", "dependents_count", "forks_count", "recent_downloads"])
+def test_popularity_rises_with_each_metric(spark, metric):
+    schema = ("contributions_count long, subscribers_count long, dependent_repos_count long, stargazers_count long, "
+              "dependents_count long, forks_count long, recent_downloads long, total_downloads long")
+    base = {"contributions_count": 10, "subscribers_count": 10, "dependent_repos_count": 10, "stargazers_count": 10,
+            "dependents_count": 10, "forks_count": 10, "recent_downloads": 10, "total_downloads": None}
+    names = [f.split()[0] for f in schema.split(", ")]
+    rows = [tuple({**base, metric: v}[n] for n in names) for v in (0, 10, 1000, 10**6)]
+    scores = [r.popularity_score for r in popularity.score_popularity(spark.createDataFrame(rows, schema)).collect()]
+    assert scores == sorted(scores) and scores[0] < scores[-1]
