@@ -44,6 +44,22 @@ def test_merge_is_idempotent_and_order_free(spark):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
 
 
+def test_partitioned_merge_rewrites_only_touched_partitions(spark):
+    rows = [("NPM", "a", day(1).date(), 5, day(2)), ("NPM", "a", day(40).date(), 7, day(41)),
+            ("NPM", "b", day(40).date(), 1, day(41))]
+    schema = "platform string, package string, day date, downloads long, fetched_at timestamp"
+    keys, order = ["platform", "package", "day"], ["fetched_at", "downloads"]
+    month = F.date_format("day", "yyyy-MM")
+    root = tempfile.mkdtemp(prefix="m3-")
+    merge_latest(spark.createDataFrame(rows, schema), root, keys, order, partition=month)
+    later = [("NPM", "a", day(40).date(), 9, day(42))]
+    got = merge_latest(spark.createDataFrame(later, schema), root, keys, order, partition=month)
+    assert sorted((r.package, r.day.isoformat(), r.downloads) for r in got.collect()) == [
+        ("a", "2020-01-02", 5), ("a", "2020-02-10", 9), ("b", "2020-02-10", 1)]
+    folders = sorted(p.replace(root, "") for p in glob.glob(f"{root}/part=*/version=*"))
+    assert folders == ["/part=2020-01/version=1", "/part=2020-02/version=1", "/part=2020-02/version=2"]
+
+
 def test_event_stream_counts_once_across_restarts(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="stream-")
     for _ in range(2):
