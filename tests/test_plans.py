@@ -52,3 +52,14 @@ def test_release_windows_are_not_keyed_by_repository(spark, sf001):
     assert windows, plan
     for keys in windows:
         assert "repository_id" not in keys, keys
+
+
+def test_score_table_does_not_depend_on_partitions(spark, odd_dir, partitions):
+    results = []
+    for n in (3, 13):
+        partitions(n)
+        rows = health.score_table(spark, odd_dir).select(
+            "repository_id", "health_score", *health.COMPONENTS, *[f"{c}_json" for c in health.COMPONENTS]).collect()
+        results.append(canon_rows(rows))
+    assert results[0] == results[1]
+    assert len(results[0]) > 0
