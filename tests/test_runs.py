@@ -173,7 +173,8 @@ def test_keyword_topk_matches_brute_force(spark):
         assert got[got.full_name == name].sort_values("rank")["word"].tolist() == best
 
 
-def test_previous_in_group_matches_lag(spark):
+@pytest.mark.parametrize("max_group_rows", [0, 100, 10**6])
+def test_previous_in_group_matches_lag(spark, max_group_rows):
     # One hot group holds most rows, so it spans several range partitions; NULL order values sort last.
     rng = np.random.default_rng(7)
     n = 600
@@ -184,7 +185,7 @@ def test_previous_in_group_matches_lag(spark):
     df = spark.createDataFrame(pdf).select(
         "id", "g", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("t", "v")])
     got = previous_in_group(df, ["g"], [F.col("t").asc_nulls_last(), F.col("id").asc()], ["v", "id"],
-                            partitions=7).select("id", F.col("prev.id").alias("prev_id"),
+                            partitions=7, max_group_rows=max_group_rows).select("id", F.col("prev.id").alias("prev_id"),
                                                  F.col("prev.v").alias("prev_v"),
                                                  F.col("prev").isNull().alias("first")).toPandas()
     ordered = pdf.sort_values(["g", "t", "id"], na_position="last")
