@@ -175,10 +175,10 @@ def similar_sets(sets: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """Every document as struct ``doc`` of the ``carry`` columns, with n_shingles and component_id.
+    """Every document as struct ``doc`` of the ``carry`` columns, with n_shingles, component_id and group.
 
     component_id is the smallest doc_id that links lead to.  Documents without words, null
-    texts among them, are linked with nothing.  Equal documents are linked.
+    texts among them, are linked with nothing and have no group.  Equal documents are linked.
     """
     numbers = F.arrow_udf(_set_numbers, "size bigint, set_id bigint")
     rows = stored(docs.select(F.struct(*carry).alias("doc"), "doc_id", numbers("text").alias("found"))
@@ -188,8 +188,16 @@ def similar_documents(docs: DataFrame, carry: list[str]) -> DataFrame:
     answers = similar_sets(sets).select(F.col("node").alias("set_id"), "component")
     worded = rows.where("size > 0").join(answers, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = worded.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = worded.join(smallest, "component").select("doc", F.col("size").alias("n_shingles"), "component_id")
-    return linked.union(rows.where("size = 0").select("doc", "size", "doc_id"))
+    linked = worded.join(smallest, "component").select("doc", F.col("size").alias("n_shingles"), "component_id",
+                                                               F.col("component").alias("group"))
+    return linked.union(rows.where("size = 0").select("doc", "size", "doc_id", F.lit(None).cast("bigint")))
+
+
+def one_of_each_group(similar: DataFrame) -> DataFrame:
+    """From ``similar_documents``, the document with the smallest doc_id of each group, and all without a group."""
+    order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("doc"))
+    grouped = similar.where("group is not null").groupBy("group").agg(F.min(order)["doc"].alias("doc"))
+    return grouped.select("doc.*").union(similar.where("group is null").select("doc.*"))
 
 
 def document_similarity(spark: SparkSession, base_dir: str) -> DataFrame:

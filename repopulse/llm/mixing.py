@@ -76,6 +76,16 @@ def mix_sources(docs: DataFrame, carry: list[str], weights: tuple[int, ...] = WE
         "doc", "size", "source_size", "target", (F.col("whole") * F.col("size") + part).alias("taken"))
 
 
+def repeated_documents(mixed: DataFrame) -> DataFrame:
+    """The documents of ``mix_sources`` as often as the mix takes them, a partial repetition cut after its last word."""
+    size, taken = F.col("size"), F.col("taken")
+    copies = mixed.where(taken > 0).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.ceil(taken / size))))
+    left = (taken - (F.col("copy") - 1) * size).cast("int")
+    words = F.split(F.regexp_replace("doc.text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
+    text = F.when(left < size, F.array_join(F.slice(words, F.lit(1), left), " ")).otherwise(F.col("doc.text"))
+    return copies.withColumn("doc", F.col("doc").withField("text", text)).select("doc.*")
+
+
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
