@@ -22,14 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.components import connected_components
-from repopulse.llm.storage import stored
+from repopulse.llm.storage import limit_text_batches, stored
 from repopulse.llm.words import SPACED, distinct, find_words, mix, phrase_hashes, phrases, text_slices
 
 SHINGLE = 5
 #: Least similarity as a fraction: 100 * common >= 75 * all.
 COMMON, ALL = 75, 100
 #: Shingles that meet in one task, on average; about 20 bytes each.
-BUCKET_SHINGLES = 1_000_000
+BUCKET_SHINGLES = 500_000
+#: Shingles that a task gathers before it deals them to their buckets.
+DEALT_SHINGLES = 250_000
 _POSTING = np.dtype([("shingle", "<u8"), ("set", "<i8"), ("size", "<i4"), ("sets", "<i4")])
 
 
@@ -100,7 +102,7 @@ def linkable_sets(texts: DataFrame, buckets: int) -> DataFrame:
                     rows["shingle"], rows["set"], rows["size"] = shingles, set_id, len(shingles)
                     waiting.append(rows)
                     count += len(rows)
-                if count >= BUCKET_SHINGLES:
+                if count >= DEALT_SHINGLES:
                     postings = np.concatenate(waiting)
                     yield _dealt(postings, postings["shingle"], buckets)
                     waiting, count = [], 0
@@ -180,6 +182,7 @@ def similar_documents(docs: DataFrame, carry: list[str]) -> DataFrame:
     component_id is the smallest doc_id that links lead to.  Documents without words, null
     texts among them, are linked with nothing and have no group.  Equal documents are linked.
     """
+    limit_text_batches()
     numbers = F.arrow_udf(_set_numbers, "size bigint, set_id bigint")
     rows = stored(docs.select(F.struct(*carry).alias("doc"), "doc_id", numbers("text").alias("found"))
                   .select("doc", "doc_id", "found.size", "found.set_id"), "sets")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.samples import bounded_sample
+from repopulse.llm.storage import limit_text_batches
 from repopulse.llm.words import text_bytes, text_slices
 
 BITS = 16
@@ -100,6 +101,8 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     """Struct (lang, score, ambiguous) of a text; ``und`` with score 0 for null or a text without letters."""
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
 
+    limit_text_batches()
+
     @F.arrow_udf("lang string, score double, ambiguous boolean")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = pa.array(model.languages, pa.string())

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from repopulse.llm.storage import limit_text_batches
 from repopulse.llm.words import ALPHANUMERIC, find_words, hash_words, phrase_hashes, phrases, text_slices
 
 
@@ -76,6 +77,7 @@ def license_notices(docs: DataFrame, phrases_: dict[str, str] = PHRASES, notices
     mark = F.lit(-1).cast("bigint")
     known = templates(spark, phrases_ | notices)
     known = known.unionByName(spark.createDataFrame([(-1,)], "gram bigint"), allowMissingColumns=True)
+    limit_text_batches()
     grams = F.arrow_udf(_gram_hashes, "n_words bigint, grams array<bigint>, starts array<int>")
     found = docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), F.coalesce("text", F.lit("")).alias("text"),
                         grams("text").alias("found"))

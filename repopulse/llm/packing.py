@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repopulse.llm.storage import stored
-from repopulse.llm.words import text_bytes, text_slices
+from repopulse.llm.storage import limit_text_batches, stored
+from repopulse.llm.words import EXACT, range_hashes, text_bytes, text_slices
 
 WINDOW = 1024
 END_OF_TEXT = 0
 #: Pieces packed together; larger groups pad less, and one task holds one group.
 GROUP_PIECES = 10_000
-#: Words whose ids a Python worker keeps, about 200 bytes each.
-KNOWN_WORDS = 1_000_000
+#: Words whose ids a Python worker keeps, about 50 bytes each.
+KNOWN_WORDS = 1_500_000
 #: Larger slices repeat more words.
 SLICE_BYTES = 8 << 20
 
@@ -46,8 +46,10 @@ def _byte_names() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before every space that surely follows a visible character, and each text's first piece.
+def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all texts, where they are cut, and each text's first piece.
+
+    Cuts are before every space that surely follows a visible character.
 
     Byte-level BPE never joins such a character to the space, so a text's ids are those of
     its pieces.  Characters that may be white space themselves are left uncut.
@@ -59,8 +61,7 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut = np.append((data == 32) & ~hidden, True)
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
-    strings = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
-    return strings, np.searchsorted(cuts, offsets)
+    return data, cuts, np.searchsorted(cuts, offsets)
 
 
 class WordTokens:
@@ -82,31 +83,42 @@ class WordTokens:
         self._cut_id = 1 + max([*ranks.values(), *self._special.values()])
         self._encoding = tiktoken.Encoding("words", pat_str=PARTS, mergeable_ranks=ranks,
                                            special_tokens=self._special | {self._between: self._cut_id})
-        self._known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes, self._spans, self._ids = np.empty(0, np.uint64), np.empty((0, 2), np.int64), np.empty(0, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode all words in one call, with a token of its own between them."""
         ids = self._encoding.encode_to_numpy(self._between.join(words), allowed_special="all")
         ends = np.append(np.flatnonzero(ids == self._cut_id), len(ids))
         starts = np.append(0, ends[:-1] + 1)
-        raw = ids.astype("<u4").tobytes()
-        self._known.update(zip(words, [raw[4 * i:4 * j] for i, j in zip(starts.tolist(), ends.tolist())]))
+        spans = np.stack([starts + len(self._ids), ends - starts], axis=1)
+        self._ids = np.concatenate([self._ids, ids])
+        self._hashes = np.concatenate([self._hashes, hashes])
+        order = np.argsort(self._hashes, kind="stable")
+        self._hashes, self._spans = self._hashes[order], np.concatenate([self._spans, spans])[order]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text starts in it."""
-        if len(self._known) > KNOWN_WORDS:
-            self._known = {}
-        strings, first = _pieces(texts)
-        coded = strings.dictionary_encode()
-        words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if missing := [word for word in words if word not in self._known]:
-            self._learn(missing)
-        found = [self._known[word] for word in words]
-        length = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids, start = np.frombuffer(b"".join(found), "<u4"), np.cumsum(length) - length
-        ends = np.append(0, np.cumsum(length[which]))
-        at = np.repeat(start[which] - ends[:-1], length[which]) + np.arange(ends[-1])
-        return ids[at], ends[first]
+        if len(self._hashes) > KNOWN_WORDS:
+            self._forget()
+        data, cuts, first = _pieces(texts)
+        hashes = range_hashes(data, cuts[:-1], cuts[1:], EXACT)
+        order = np.argsort(hashes)
+        ranked = hashes[order]
+        new = np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)]
+        words, which = ranked[new], np.empty(len(order), np.int64)
+        which[order] = np.cumsum(new) - 1
+        at = np.searchsorted(self._hashes, words)
+        missing = np.flatnonzero(np.append(self._hashes, 0)[at] != words if len(self._hashes) else np.ones(len(words), bool))
+        if len(missing):
+            strings = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+            self._learn(words[missing], strings.take(pa.array(order[new][missing])).to_pylist())
+        start, length = self._spans[np.searchsorted(self._hashes, words)][which].T
+        ends = np.append(0, np.cumsum(length))
+        at = np.repeat(start - ends[:-1], length) + np.arange(ends[-1])
+        return self._ids[at], ends[first]
 
 
 #: Python workers serve many tasks, and the words they know stay useful.
@@ -135,6 +147,8 @@ def token_windows(text: Column | str, tokenizer_file: str, window: int = WINDOW)
                                            ["start", "length", "ids"])
         return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), cells)
 
+    limit_text_batches()
+
     @F.arrow_udf("array<struct<start bigint, length bigint, ids binary>>")
     def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from repopulse.llm.packing import known_tokens

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.samples import bounded_sample
+from repopulse.llm.storage import limit_text_batches
 from repopulse.llm.words import runs, text_bytes, text_slices
 
 #: In the order in which spans that start together are listed.
@@ -145,6 +146,8 @@ def secret_spans(text: Column | str, ratio: np.ndarray) -> Column:
                 rows[row].append({"kind": KINDS[kind], "start": int(character[start] - first), "end": int(character[end] - first)})
         return pa.array(rows, pa.list_(cell))
 
+    limit_text_batches()
+
     @F.arrow_udf("array<struct<kind string, start bigint, end bigint>>")
     def spans_of(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([find(part) for part in text_slices(texts)])

@@ -9,6 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from repopulse.session import checkpoint_dir
 
 
+#: Texts that travel to a Python worker at once.
+BATCH_TEXTS = 1_000
+
+
+def limit_text_batches() -> None:
+    """Have the session send texts to Python in batches that are small beside a worker's memory.
+
+    Spark's default of 10,000 rows a batch is meant for short rows; documents are thousands
+    of bytes each, and what is computed from them is held along with them.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = SparkSession.active().conf
+    if not 0 < int(conf.get(key)) <= BATCH_TEXTS:
+        conf.set(key, BATCH_TEXTS)
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name under ``spark.checkpoint.dir``, which driver and executors share."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from repopulse.llm.samples import bounded_sample
+from repopulse.llm.storage import limit_text_batches
 from repopulse.llm.words import ALPHANUMERIC, Words, distinct, find_words, phrases, text_slices
 
 BITS = 20
@@ -44,7 +44,6 @@ def _gram_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(index), np.concatenate(row)
 
 
-@F.arrow_udf(returnType=T.ArrayType(T.IntegerType()))
 def document_features(texts: pa.Array) -> pa.Array:
     """The distinct feature numbers of each text."""
     values, sizes = [], []
@@ -106,8 +105,10 @@ def fit_toxicity(labelled: DataFrame, **settings) -> ToxicityModel:
                                           "weight": pa.array([model.weight], pa.list_(pa.float64())),
                                           "intercept": [model.intercept]})
 
+    limit_text_batches()
+    features = F.arrow_udf(document_features, "array<int>")
     examples = labelled.select("doc_id", F.col("toxic").cast("double").alias("toxic"),
-                               document_features("text").alias("features"))
+                               features("text").alias("features"))
     fitted = (examples.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "toxic")
               .select("toxic", "features")
               .mapInArrow(fit, "index array<bigint>, weight array<double>, intercept double").collect())
@@ -123,6 +124,8 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     Null and empty texts get the score of the intercept alone.
     """
 
+    limit_text_batches()
+
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weight = np.zeros(1 << BITS, np.float32)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.samples import bounded_sample
-from repopulse.llm.storage import shared_folder, stored
+from repopulse.llm.storage import limit_text_batches, shared_folder, stored
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_PAGES, DICTIONARY_BYTES = 500, 64 << 10
@@ -168,6 +168,7 @@ def archive_pages(pages: DataFrame, folder: str, revisit_from: int = REVISIT_FRO
     A null html is an empty payload.  Of equal payloads of at least ``revisit_from`` bytes the
     one with the smallest page_id (null last) is stored; of fully repeated rows, one is.
     """
+    limit_text_batches()
     html = F.coalesce("html", F.lit(""))
     rows = stored(pages.select("page_id", "url", html.alias("html"), F.monotonically_increasing_id().alias("row_id"),
                                F.sha1(html).alias("digest"), F.octet_length(html).alias("size")), "pages")

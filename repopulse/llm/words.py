@@ -38,6 +38,10 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
+#: What each byte adds to a hash where upper and lower case differ.
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+
+
 class Alphabet:
     """Which bytes belong to words, and the value each contributes to a hash (A-Z as a-z)."""
 
@@ -114,7 +118,8 @@ def _powers(base: int, n: int, known: dict[int, np.ndarray] = {}) -> np.ndarray:
     return known[base]
 
 
-def _range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> np.ndarray:
+def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Hash of each byte range; ranges must be in order and not overlap."""
     out = np.empty(len(start), np.uint64)
     at = 0
     while at < len(start):
@@ -135,7 +140,7 @@ def find_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     start, end = runs(alphabet.word[data], offsets)
     first = np.searchsorted(start, offsets)
     row = np.repeat(np.arange(len(texts)), np.diff(first))
-    return Words(_range_hashes(data, start, end, alphabet.value), row, start, end, first, data, offsets)
+    return Words(range_hashes(data, start, end, alphabet.value), row, start, end, first, data, offsets)
 
 
 def phrase_hashes(hashes: np.ndarray, steps: tuple[int, ...]) -> np.ndarray:
