@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.storage import stored
+from repopulse.llm.storage import remove, stored
 from repopulse.session import cut_lineage
 
 FIRST_PIECE = 64
@@ -30,7 +30,6 @@ def equal_bodies(rows: DataFrame, first_piece: int = FIRST_PIECE) -> DataFrame:
     A group is counted before rows travel and met again by a plain join, which adaptive
     execution splits where one group holds many of the rows.
     """
-    spark = rows.sparkSession
     body = F.col("body").cast("binary")
     still_open, ended = None, None
     at, width = 0, first_piece
@@ -51,29 +50,35 @@ def equal_bodies(rows: DataFrame, first_piece: int = FIRST_PIECE) -> DataFrame:
         at, width = at + width, width * GROWTH
 
 
-def exact_duplicates(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """Every document as struct ``doc`` of the ``carry`` columns, with its standing among equal texts.
+def exact_duplicates(rows: DataFrame) -> DataFrame:
+    """Standing among equal texts of a frame of (row_id, doc_id, text).
 
-    Adds keep_id (doc_id of the document that stays), group_size, kept and text_sha256.
-    Texts are equal when they agree after removing ASCII white space; null counts as empty.
-    Of equal texts the one with the most characters stays, then the smallest doc_id, a null
-    doc_id last; of fully repeated rows one stays.  No row is dropped here.
+    Returns row_id, doc_id, keep_id (doc_id of the document that stays), group_size, kept and
+    text_sha256.  Texts are equal when they agree after removing ASCII white space; null
+    counts as empty.  Of equal texts the one with the most characters stays, then the
+    smallest doc_id, a null doc_id last; of fully repeated rows one stays.
     """
-    bodies = docs.select(F.struct(*carry).alias("doc"), F.monotonically_increasing_id().alias("row_id"),
-                         F.length(F.coalesce("text", F.lit(""))).alias("characters"), "doc_id",
-                         without_spaces(F.col("text")).alias("body"))
-    rows = stored(bodies.withColumn("text_sha256", F.sha2("body", 256)), "bodies")
-    members = equal_bodies(rows.select("row_id", "body"))
-    placed = (rows.select("doc", "row_id", "characters", "doc_id", "text_sha256").join(members, "row_id", "left")
-              .withColumn("group_id", F.coalesce("group_id", "row_id")))
+    bodies = stored(rows.select("row_id", "doc_id", F.length(F.coalesce("text", F.lit(""))).alias("characters"),
+                                without_spaces(F.col("text")).alias("body")).withColumn("text_sha256", F.sha2("body", 256)), "bodies")
+    members = equal_bodies(bodies.select("row_id", "body"))
+    placed = stored(bodies.drop("body").join(members, "row_id", "left")
+                    .withColumn("group_id", F.coalesce("group_id", "row_id")), "groups")
+    remove(bodies)
     best = F.min(F.struct(-F.col("characters"), F.col("doc_id").isNull(), "doc_id", "row_id")).alias("best")
     winners = (placed.groupBy("group_id").agg(best, F.count("*").alias("group_size"))
                .select("group_id", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row_id").alias("keep_row")))
     return placed.join(winners, "group_id").select(
-        "doc", "keep_id", "group_size", (F.col("row_id") == F.col("keep_row")).alias("kept"), "text_sha256")
+        "row_id", "doc_id", "keep_id", "group_size", (F.col("row_id") == F.col("keep_row")).alias("kept"), "text_sha256")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, that stay of each group of equal texts."""
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row_id")), "documents")
+    dropped = exact_duplicates(rows.select("row_id", "doc.doc_id", "doc.text")).where("not kept").select("row_id")
+    return rows.join(dropped, "row_id", "left_anti").select("doc.*")
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents repeat another one's text exactly, and which of them stay."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    return exact_duplicates(docs, ["doc_id"]).select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_duplicates(docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text")).drop("row_id")

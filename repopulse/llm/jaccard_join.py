@@ -29,9 +29,9 @@ SHINGLE = 5
 #: Least similarity as a fraction: 100 * common >= 75 * all.
 COMMON, ALL = 75, 100
 #: Shingles that meet in one task, on average; about 20 bytes each.
-BUCKET_SHINGLES = 500_000
+BUCKET_SHINGLES = 1_000_000
 #: Shingles that a task gathers before it deals them to their buckets.
-DEALT_SHINGLES = 250_000
+DEALT_SHINGLES = 500_000
 _POSTING = np.dtype([("shingle", "<u8"), ("set", "<i8"), ("size", "<i4"), ("sets", "<i4")])
 
 
@@ -176,34 +176,39 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     return connected_components(links.union(more))
 
 
-def similar_documents(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """Every document as struct ``doc`` of the ``carry`` columns, with n_shingles, component_id and group.
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, n_shingles, component_id and group of every document.
 
     component_id is the smallest doc_id that links lead to.  Documents without words, null
     texts among them, are linked with nothing and have no group.  Equal documents are linked.
     """
     limit_text_batches()
     numbers = F.arrow_udf(_set_numbers, "size bigint, set_id bigint")
-    rows = stored(docs.select(F.struct(*carry).alias("doc"), "doc_id", numbers("text").alias("found"))
-                  .select("doc", "doc_id", "found.size", "found.set_id"), "sets")
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), numbers("text").alias("found"))
+                  .select("doc_id", "text_hash", F.col("found.size").alias("n_shingles"), "found.set_id"), "sets")
+    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     sets = stored(linkable_sets(docs.select("text"), 1 + total // BUCKET_SHINGLES), "linkable")
     answers = similar_sets(sets).select(F.col("node").alias("set_id"), "component")
-    worded = rows.where("size > 0").join(answers, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = worded.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = worded.join(smallest, "component").select("doc", F.col("size").alias("n_shingles"), "component_id",
-                                                               F.col("component").alias("group"))
-    return linked.union(rows.where("size = 0").select("doc", "size", "doc_id", F.lit(None).cast("bigint")))
+    worded = rows.where("n_shingles > 0").join(answers, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
+    smallest = worded.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    linked = worded.join(smallest, "group").select("doc_id", "text_hash", "n_shingles", "component_id", "group")
+    alone = rows.where("n_shingles = 0")
+    return linked.union(alone.select("doc_id", "text_hash", "n_shingles", "doc_id", F.lit(None).cast("bigint")))
 
 
-def one_of_each_group(similar: DataFrame) -> DataFrame:
-    """From ``similar_documents``, the document with the smallest doc_id of each group, and all without a group."""
-    order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("doc"))
-    grouped = similar.where("group is not null").groupBy("group").agg(F.min(order)["doc"].alias("doc"))
-    return grouped.select("doc.*").union(similar.where("group is null").select("doc.*"))
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, of which the one with the smallest doc_id of each group stays.
+
+    Documents without a group all stay.  Rows that agree in doc_id and text stay or go together.
+    """
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash"))
+    grouped = stored(similar_documents(docs).where("group is not null").select("group", order.alias("row")), "groups")
+    first = grouped.groupBy("group").agg(F.min("row").alias("first"))
+    dropped = grouped.join(first, "group").where("row <> first").select(F.col("row.doc_id").alias("gone"), F.col("row.text_hash").alias("gone_text"))
+    return docs.join(dropped, (F.xxhash64(docs["text"]) == F.col("gone_text")) & docs["doc_id"].eqNullSafe(F.col("gone")), "left_anti")
 
 
 def document_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    return similar_documents(docs, ["doc_id"]).select("doc.doc_id", "n_shingles", "component_id")
+    return similar_documents(docs).select("doc_id", "n_shingles", "component_id")

@@ -10,7 +10,7 @@ from repopulse.session import checkpoint_dir
 
 
 #: Texts that travel to a Python worker at once.
-BATCH_TEXTS = 1_000
+BATCH_TEXTS = 250
 
 
 def limit_text_batches() -> None:
@@ -40,3 +40,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned in this run and that nothing reads any more."""
+    spark = table.sparkSession
+    for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
