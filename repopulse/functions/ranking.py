@@ -1,11 +1,9 @@
 """Ordered operations over whole tables without a single-partition or single-group task.
 
-The global rank, and the previous row of groups too large for one task, range-partition
-rows on a total order and sort within partitions, so a group holding a large share of
-all rows is spread over many tasks.  The sorted rows are checkpointed once, so every
+The global rank range-partitions rows on a total order and sorts within partitions.  The sorted rows are checkpointed once, so every
 later pass sees the same partitions, and the only table that crosses partitions has one
 row per partition (a size fixed by the partition count, which is what makes its
-broadcast safe).  Groups of bounded size take a plain window.
+broadcast safe).  The previous row of a group is found stretch by stretch.
 """
 
 from __future__ import annotations
@@ -50,71 +48,24 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     return global_position(df, order, name, partitions).withColumn(name, F.col(name).cast("int"))
 
 
-# Groups up to this many rows take ``lag`` over a window keyed by the group (one task per
-# group is then bounded); larger groups are spread over range partitions.
-HOT_GROUP_ROWS = 1_000_000
-
-
-def previous_in_group(df: DataFrame, group: list[str], order: list[Column], carry: list[str],
-                      name: str = "prev", partitions: int | None = None,
-                      max_group_rows: int | None = None) -> DataFrame:
+def previous_in_group(df: DataFrame, group: list[str], order: list[str], carry: list[str], part: Column,
+                      name: str = "prev") -> DataFrame:
     """Add ``name``: a struct of the ``carry`` columns of the row before each row in its group.
 
-    The row before is taken in ``order`` (which, after the group columns, must be a total
-    order); the struct is NULL for a group's first row and non-NULL otherwise, even when
-    every carried value is NULL.  Group keys compare NULL-safely.
-
-    This is ``lag`` over a window partitioned by ``group``, which confines a group to one
-    task.  So rows are counted per group first (a partial aggregate): groups of at most
-    ``max_group_rows`` rows (default ``HOT_GROUP_ROWS``) use that window, and larger groups
-    use ``_previous_by_range``, which spreads a group over many tasks.  When no group is that
-    large, only the count job is added to the plain window.
+    Rows are ordered by the ``order`` columns, ascending with NULL last, which must be a
+    total order within a group; the struct is NULL for a group's first row only.  ``part``
+    cuts a group into consecutive stretches of that order, such as months.  Each stretch is a
+    window of its own and its first row takes the last row of the stretch before, so a large
+    group is spread over as many tasks as it has stretches.  Group keys compare NULL-safely.
     """
-    if max_group_rows is None:
-        max_group_rows = HOT_GROUP_ROWS
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > max_group_rows).select(
-        *[F.col(g).alias(f"_h{i}") for i, g in enumerate(group)], F.lit(True).alias("_hot"))
-    if hot.isEmpty():
-        return _previous_by_window(df, group, order, carry, name)
-    on = None
-    for i, g in enumerate(group):
-        term = F.col(g).eqNullSafe(F.col(f"_h{i}"))
-        on = term if on is None else on & term
-    marked = df.join(hot, on, "left").drop(*[f"_h{i}" for i in range(len(group))])
-    cold = marked.where(F.col("_hot").isNull()).drop("_hot")
-    hot_rows = marked.where(F.col("_hot")).drop("_hot")
-    return (_previous_by_window(cold, group, order, carry, name)
-            .unionByName(_previous_by_range(hot_rows, group, order, carry, name, partitions)))
-
-
-def _previous_by_window(df: DataFrame, group: list[str], order: list[Column], carry: list[str],
-                        name: str) -> DataFrame:
+    key = F.struct(*[x for c in order for x in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c))])
     payload = F.struct(*[F.col(c).alias(c) for c in carry])
-    return df.withColumn(name, F.lag(payload).over(Window.partitionBy(*group).orderBy(*order)))
-
-
-def _previous_by_range(df: DataFrame, group: list[str], order: list[Column], carry: list[str],
-                       name: str, partitions: int | None) -> DataFrame:
-    """``previous_in_group`` with no group confined to one task.
-
-    Rows are range-partitioned on group and order together, ``lag`` runs inside each range
-    partition, and the first row of a partition takes the last row of the nearest non-empty
-    partition before it.
-    """
-    keys = [F.col(g).asc() for g in group] + list(order)
-    rows = _range_sorted(df, keys, partitions)
-    payload = F.struct(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
-                       *[F.col(c).alias(c) for c in carry])
-    within = rows.withColumn("_before", F.lag(payload).over(Window.partitionBy("_pid").orderBy("_mid")))
-    lasts = (rows.groupBy("_pid").agg(F.max_by(payload, "_mid").alias("_last"))
-             .withColumn("_edge", F.lag("_last").over(Window.orderBy("_pid"))))
-    edges = F.broadcast(lasts.select("_pid", "_edge"))
-    joined = within.join(edges, "_pid")
-    before = F.when(F.col("_before").isNull(), F.col("_edge")).otherwise(F.col("_before"))
-    same = None
+    rows = df.withColumns({"_part": part, "_order": key})
+    lasts = rows.groupBy(*group, "_part").agg(F.max_by(payload, "_order").alias("_last"), F.min("_order").alias("_order"))
+    earlier = lasts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], F.col("_part").alias("_p"),
+                           F.lag("_last").over(Window.partitionBy(*group).orderBy("_order")).alias("_edge"))
+    within = rows.withColumn("_before", F.lag(payload).over(Window.partitionBy(*group, "_part").orderBy("_order")))
+    same = F.col("_part").eqNullSafe(F.col("_p"))
     for i, g in enumerate(group):
-        term = before[f"_g{i}"].eqNullSafe(F.col(g))
-        same = term if same is None else same & term
-    prev = F.struct(*[before[c].alias(c) for c in carry])
-    return joined.select(*df.columns, F.when(before.isNotNull() & same, prev).alias(name))
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    return within.join(earlier, same).select(*df.columns, F.coalesce("_before", "_edge").alias(name))

@@ -179,7 +179,8 @@ def community_evidence(repos: DataFrame, repo_files: DataFrame, payloads: DataFr
                        keywords=params.GOVERNANCE_KEYWORDS, cap: int | None = params.SEARCH_HIT_CAP) -> DataFrame:
     """One row per repository with every input of the community score."""
     base = repos.select("id", "full_name", "homepage", "has_readme", "has_contributing", "commit_weeks")
-    df = (with_readme(base, repo_files)
+    # The README is reduced to its flag here, so that no later join moves its text.
+    df = (with_readme(base, repo_files).withColumn("governance", governance_col(keywords=keywords)).drop("readme")
           .join(extract_issue_pr_counts(payloads), "full_name", "left")
           .join(contributor_spread(commits).select("full_name", "contrib_stats"), "full_name", "left")
           .join(repo_tweet_stats(repos, tweets, cap), "id", "left")
@@ -191,7 +192,7 @@ def community_evidence(repos: DataFrame, repo_files: DataFrame, payloads: DataFr
         "open_issues_count", "closed_issues_count", "open_pr_count", "closed_pr_count",
         *TWEET_COLUMNS, *QUESTION_COLUMNS,
         weekly_commit_mean_col().alias("weekly_commits"), "contrib_stats",
-        governance_col(keywords=keywords).alias("governance"))
+        "governance")
 
 
 def score_community(evidence: DataFrame) -> DataFrame:

@@ -113,16 +113,16 @@ def download_facts(packages: DataFrame, events: DataFrame, daily: DataFrame, pay
     api = extract_api_downloads(payloads).select(
         "source", F.col("key").alias("package"), "total_downloads", "recent_downloads")
     clojars = extract_version_totals(payloads).select(
-        F.lit("clojars").alias("source"), F.col("key").alias("package"), "total_downloads",
+        F.lit("clojars").alias("source"), F.regexp_replace("key", r"^([^/]+)/\1$", "$1").alias("package"), "total_downloads",
         F.lit(None).cast("bigint").alias("recent_downloads"))
     mapping = F.create_map(*[x for kv in PAYLOAD_PLATFORMS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     payload_facts = pages.unionByName(api).unionByName(clojars).select(
         mapping[F.col("source")].alias("platform"), "package", "total_downloads", "recent_downloads")
-    daily_facts = range_totals(daily, as_of_date, days).select(*key_cols)
-    facts = (daily_facts.unionByName(payload_facts)
-             .groupBy("platform", "package")
-             .agg(F.max("total_downloads").alias("total_downloads"),
-                  F.max("recent_downloads").alias("recent_downloads")))
+    daily_facts = range_totals(daily, as_of_date, days).select(*key_cols, F.lit(True).alias("daily"))
+    # Daily counts hold; a registry's answer stands in where a package has none.
+    by_source = lambda c: F.coalesce(F.max(F.when(F.col("daily"), F.col(c))), F.max(F.when(~F.col("daily"), F.col(c)))).alias(c)
+    facts = (daily_facts.unionByName(payload_facts.withColumn("daily", F.lit(False)))
+             .groupBy("platform", "package").agg(by_source("total_downloads"), by_source("recent_downloads")))
     by_name = (packages.select(F.col("id").alias("project_id"), "platform", F.col("name").alias("package"))
                .join(facts, ["platform", "package"], "left"))
     pypi = pypi_recent(packages, events, as_of_date, days).select(

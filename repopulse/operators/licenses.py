@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from repopulse.sources.tables import Tables
 
-# Lookup tables up to this many rows are broadcast; larger ones join by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def current_licenses(license_scores: DataFrame) -> DataFrame:
     """One row per license: the row with the latest ``revised_at`` holds, NULL score included."""
@@ -19,14 +16,9 @@ def current_licenses(license_scores: DataFrame) -> DataFrame:
                     F.col("_l.copyleft").alias("copyleft"), F.col("_l.legal_risk").alias("legal_risk")))
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def package_licenses(packages: DataFrame, license_scores: DataFrame) -> DataFrame:
     """Exact, case-sensitive lookup of each package's declared license."""
-    lookup = bounded_broadcast(current_licenses(license_scores))
+    lookup = current_licenses(license_scores)
     return (packages.select(F.col("id").alias("project_id"), "repository_id", F.col("licenses").alias("license"),
                             "updated_at")
             .join(lookup, "license", "left"))

@@ -1,8 +1,8 @@
 """Field extraction from landed code-host pages and registry answers.
 
 Payloads are raw HTML pages or JSON answers keyed by (source, key).  Each
-extractor first keeps the latest fetch per key, then pulls its field with
-anchored regular expressions or ``from_json``; everything runs as native column
+extractor pulls its fields with anchored regular expressions or ``from_json`` and
+keeps those of the latest fetch per key; everything runs as native column
 expressions inside one scan.  A body that is missing, not a 200 answer, empty,
 truncated or does not contain the expected element yields NULL, so a bad page
 affects only its own row.
@@ -15,37 +15,40 @@ from pyspark.sql import functions as F
 
 from repopulse.sources.tables import Tables
 
-# An HTML body is complete when it closes the element it opens with.
-_COMPLETE_HTML = r"(?s)^\s*<([A-Za-z][A-Za-z0-9]*)\b.*</\1>\s*$"
+# Elements that must be closed; a paragraph, list item or table cell may be left open.
+_CLOSED = "html|body|head|div|span|a|ul|ol|table|section|main|nav|article|header|footer|form|button|h[1-6]|strong|em|b|i"
+_UNSEEN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
 _INTEGER = r"^-?[0-9]+$"
 
 
-def latest_payloads(payloads: DataFrame, sources: list[str]) -> DataFrame:
-    """Latest fetch per (source, key) of the given sources, with an ``ok`` flag.
+def latest_payloads(payloads: DataFrame, sources: list[str], **fields: Column) -> DataFrame:
+    """``fields`` of the latest fetch per (source, key) of the given sources.
 
-    The pick is a grouped ``max`` over a struct led by ``fetched_at``, so it is a
-    partial aggregate rather than a window, and ties resolve deterministically.
+    The fields are taken from every fetch first, NULL where the answer is not a 200 with a
+    body, so that only they travel to the grouped ``max`` that picks the latest fetch.
     """
-    latest = (payloads.where(F.col("source").isin(*sources))
-              .groupBy("source", "key")
-              .agg(F.max(F.struct("fetched_at", "status", "body")).alias("_p"))
-              .select("source", "key", "_p.fetched_at", "_p.status", "_p.body"))
     ok = (F.col("status") == 200) & F.col("body").isNotNull() & (F.length("body") > 0)
-    return latest.withColumn("ok", ok)
+    found = payloads.where(F.col("source").isin(*sources)).select(
+        "source", "key", "fetched_at", "status", *[F.when(ok, value).alias(name) for name, value in fields.items()])
+    return (found.groupBy("source", "key").agg(F.max(F.struct("fetched_at", "status", *fields)).alias("_p"))
+            .select("source", "key", *[f"_p.{name}" for name in fields]))
 
 
 def complete_html(body: Column | str = "body") -> Column:
-    return F.col(body).rlike(_COMPLETE_HTML) if isinstance(body, str) else body.rlike(_COMPLETE_HTML)
+    """Whether a page was received whole: it ends outside a tag and closes what it opens.
 
-
-def _html_ok() -> Column:
-    return F.col("ok") & complete_html()
+    A doctype, comments and several top-level elements are all right.
+    """
+    seen = F.regexp_replace(F.col(body) if isinstance(body, str) else body, _UNSEEN, "")
+    opened = F.regexp_count(seen, F.lit(rf"(?i)<({_CLOSED})(\s[^>]*)?>"))
+    closed = F.regexp_count(seen, F.lit(rf"(?i)</({_CLOSED})\s*>"))
+    return seen.rlike(r"(?s)<[A-Za-z].*>\s*$") & (opened == closed)
 
 
 def _first_int(text: Column) -> Column:
     """First integer (thousands commas allowed) in ``text``; NULL when there is none."""
     digits = F.regexp_replace(F.regexp_extract(text, r"([0-9][0-9,]*)", 1), ",", "")
-    return F.when(digits != "", digits.cast("bigint"))
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def _anchor_count(word: str) -> Column:
@@ -53,12 +56,11 @@ def _anchor_count(word: str) -> Column:
     inner = F.regexp_extract_all(F.col("body"), F.lit(r"(?s)<a\b[^>]*>(.*?)</a>"), 1)
     texts = F.transform(inner, lambda x: F.regexp_replace(x, r"<[^>]*>", ""))
     hit = F.get(F.filter(texts, lambda x: x.contains(word)), 0)
-    return F.when(_html_ok(), _first_int(hit))
+    return F.when(complete_html(), _first_int(hit))
 
 
 def extract_issue_pr_counts(payloads: DataFrame) -> DataFrame:
-    pages = latest_payloads(payloads, ["issues_page", "pulls_page"]).withColumns(
-        {"open": _anchor_count("Open"), "closed": _anchor_count("Closed")})
+    pages = latest_payloads(payloads, ["issues_page", "pulls_page"], open=_anchor_count("Open"), closed=_anchor_count("Closed"))
     issues = F.col("source") == "issues_page"
     return pages.groupBy(F.col("key").alias("full_name")).agg(
         F.max(F.when(issues, F.col("open"))).alias("open_issues_count"),
@@ -73,8 +75,8 @@ def extract_docs_link(payloads: DataFrame) -> DataFrame:
                       & t.rlike(r"\srole\s*=\s*\"link\"") & t.rlike(r"\starget\s*=\s*\"_blank\""))
     first = F.get(wanted, 0)
     href = F.regexp_extract(first, r"\shref\s*=\s*\"([^\"]*)\"", 1)
-    return latest_payloads(payloads, ["about_page"]).select(
-        "key", F.when(_html_ok() & first.isNotNull() & first.rlike(r"\shref\s*=\s*\""), href).alias("docs_url"))
+    found = F.when(first.isNotNull() & first.rlike(r"\shref\s*=\s*\""), href)
+    return latest_payloads(payloads, ["about_page"], docs_url=found).select("key", "docs_url")
 
 
 def _suffixed_number(text: Column) -> Column:
@@ -84,8 +86,8 @@ def _suffixed_number(text: Column) -> Column:
     suffix = F.regexp_extract(t, r"^([0-9]+(?:\.[0-9]+)?)\s*([KMB]?)$", 2)
     scale = (F.when(suffix == "K", F.lit(1000)).when(suffix == "M", F.lit(1_000_000))
              .when(suffix == "B", F.lit(1_000_000_000)).otherwise(F.lit(1)))
-    value = m.cast("decimal(30,6)") * scale.cast("decimal(12,0)")
-    return F.when(m != "", F.floor(value).cast("bigint"))
+    value = m.try_cast("decimal(30,6)") * scale.cast("decimal(12,0)")
+    return F.when(m != "", F.floor(value).try_cast("bigint"))
 
 
 def extract_page_downloads(payloads: DataFrame) -> DataFrame:
@@ -98,24 +100,23 @@ def extract_page_downloads(payloads: DataFrame) -> DataFrame:
     cells = F.regexp_extract_all(F.col("body"), F.lit(r"(?s)<td\b[^>]*>(.*?)</td>"), 1)
     digit_cells = F.filter(cells, lambda c: c.rlike(r"^[0-9]+$"))
     haxelib = F.when(F.size(digit_cells) > 0,
-                     F.aggregate(digit_cells, F.lit(0).cast("bigint"), lambda acc, c: acc + c.cast("bigint")))
+                     F.aggregate(digit_cells, F.lit(0).cast("bigint"), lambda acc, c: F.try_add(acc, c.try_cast("bigint"))))
     total_cells = F.filter(cells, lambda c: c.contains(" total"))
     last_total = F.get(total_cells, F.size(total_cells) - 1)
-    hackage_digits = F.regexp_extract(last_total, r"([0-9]+) total", 1)
-    hackage = F.when(hackage_digits != "", hackage_digits.cast("bigint"))
+    hackage_digits = F.regexp_extract(last_total, r"([0-9][0-9,]*) total", 1)
+    hackage = F.regexp_replace(hackage_digits, ",", "").try_cast("bigint")
     installs = F.regexp_extract(F.col("body"), r"<span\b[^>]*class\s*=\s*\"installs\"[^>]*>", 0)
     title = F.regexp_replace(F.regexp_extract(installs, r"\stitle\s*=\s*\"([^\"]*)\"", 1), ",", "")
-    sublime = F.when(title.rlike(r"^[0-9]+$"), title.cast("bigint"))
+    sublime = F.when(title.rlike(r"^[0-9]+$"), title.try_cast("bigint"))
     value = (F.when(src == "nuget", F.when(nuget_found, _suffixed_number(nuget_text)))
              .when(src == "haxelib", haxelib)
              .when(src == "hackage", hackage)
              .when(src == "sublime", sublime))
-    return latest_payloads(payloads, ["nuget", "haxelib", "hackage", "sublime"]).select(
-        "source", "key", F.when(_html_ok(), value).alias("total_downloads"))
+    return latest_payloads(payloads, ["nuget", "haxelib", "hackage", "sublime"], total_downloads=F.when(complete_html(), value))
 
 
 def _json_int(text: Column) -> Column:
-    return F.when(text.rlike(_INTEGER), text.cast("bigint"))
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def extract_api_downloads(payloads: DataFrame) -> DataFrame:
@@ -128,18 +129,16 @@ def extract_api_downloads(payloads: DataFrame) -> DataFrame:
              .when(src == "packagist", _json_int(F.get_json_object("body", "$.package.downloads.total")))
              .when(src == "emacs", _json_int(F.element_at(members, F.col("key")))))
     recent = F.when(src == "npm", _json_int(F.get_json_object("body", "$.downloads")))
-    good = F.col("ok") & parsed
-    return latest_payloads(payloads, ["rubygems", "cocoapods", "packagist", "emacs", "npm"]).select(
-        "source", "key", F.when(good, total).alias("total_downloads"), F.when(good, recent).alias("recent_downloads"))
+    return latest_payloads(payloads, ["rubygems", "cocoapods", "packagist", "emacs", "npm"],
+                           total_downloads=F.when(parsed, total), recent_downloads=F.when(parsed, recent))
 
 
 def extract_version_totals(payloads: DataFrame) -> DataFrame:
     """All-time Clojars downloads: the sum of each artifact's version-to-count map."""
     counts = F.from_json("body", "map<string,bigint>")
     total = F.aggregate(F.map_values(counts), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    return latest_payloads(payloads, ["clojars"]).select(
-        "key", F.when(F.col("ok") & F.json_object_keys("body").isNotNull() & counts.isNotNull(), total)
-        .alias("total_downloads"))
+    known = F.json_object_keys("body").isNotNull() & counts.isNotNull()
+    return latest_payloads(payloads, ["clojars"], total_downloads=F.when(known, total)).select("key", "total_downloads")
 
 
 # ---------------------------------------------------------------- jobs over stored tables

@@ -12,8 +12,8 @@ per major track instead.
 Per-repository facts (has a final release, first date of a number, first release of
 a track) are grouped aggregates joined back.  The sequential steps -- the previous
 release, the previous major track, the previous event inside a track -- use
-``previous_in_group``, which range-partitions on repository and release order, so a
-repository with a very long history is spread over many tasks instead of one.
+``previous_in_group`` month by month, so a repository with a very long history is
+spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -33,10 +33,6 @@ PRERELEASE_PATTERN = "rc|dev|nightly"
 RELEASE_TYPES = ("MAJOR", "MINOR", "PATCH")
 
 
-def release_order() -> list[Column]:
-    return [F.col("published_at").asc_nulls_last(), F.col("version_id").asc()]
-
-
 def version_parts(number: Column | str = "number") -> dict[str, Column]:
     """Split a version number into major, minor and patch strings.
 
@@ -75,7 +71,8 @@ def classify_releases(kept: DataFrame) -> DataFrame:
     """
     first_seen = kept.groupBy("repository_id", "number").agg(F.min("published_at").alias("effective_at"))
     df = kept.withColumns(version_parts()).join(first_seen, ["repository_id", "number"])
-    df = previous_in_group(df, ["repository_id"], release_order(), ["major", "minor", "patch", "effective_at"])
+    df = previous_in_group(df, ["repository_id"], ["published_at", "version_id"], ["major", "minor", "patch", "effective_at"],
+                           part=F.trunc("published_at", "month"))
     prev = F.col("prev")
     release_type = (F.when(prev.isNull(), "FIRST")
                     .when(prev["major"] != F.col("major"), "MAJOR")
@@ -142,8 +139,9 @@ def parallel_lags(classified: DataFrame, parallel: DataFrame) -> DataFrame:
     lanes = (tracks.withColumn("_lane", F.lit("TRACK"))
              .unionByName(events.where(F.col("event_type") == "MINOR").withColumn("_lane", F.lit("MINOR")))
              .unionByName(events.withColumn("_lane", F.lit("ANY"))))
-    order = [F.col("_okey").asc(), *release_order()]
-    return previous_in_group(lanes, ["repository_id", "_track", "_lane"], order, ["at"])
+    # Tracks are ordered by name and have no date, so those of a repository are one stretch.
+    return previous_in_group(lanes, ["repository_id", "_track", "_lane"], ["_okey", "published_at", "version_id"], ["at"],
+                             part=F.trunc("published_at", "month"))
 
 
 def major_track_gaps(lags: DataFrame) -> DataFrame:

@@ -60,9 +60,9 @@ def write_quarantine(invalid: DataFrame, quarantine_dir: str | None = None) -> s
 
 
 def last_wins_checks(checks: str | Column = "checks") -> Column:
-    """The checks array with every element dropped that has a later element of the same name."""
+    """The named checks, without those that have a later element of the same name."""
     arr = F.col(checks) if isinstance(checks, str) else checks
-    return F.filter(arr, lambda c, i: ~F.exists(F.slice(arr, i + 2, F.greatest(F.size(arr), F.lit(1))),
+    return F.filter(arr, lambda c, i: c["name"].isNotNull() & ~F.exists(F.slice(arr, i + 2, F.greatest(F.size(arr), F.lit(1))),
                                                  lambda d: d["name"] == c["name"]))
 
 

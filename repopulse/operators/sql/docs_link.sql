@@ -9,7 +9,7 @@ ok AS (
                   AND regexp_extract(body, '^\s*<([A-Za-z][A-Za-z0-9]*)', 1) <> '', false) AS html_ok
   FROM lp),
 a AS (
-  SELECT key, good AND html_ok AS g,
+  SELECT key, good AS g,
     list_filter(regexp_extract_all(body, '<a\b[^>]*>', 0), lambda t: regexp_matches(t, '\sclass\s*=\s*"([^"]*\s)?text-bold(\s[^"]*)?"')
       AND regexp_matches(t, '\srole\s*=\s*"link"') AND regexp_matches(t, '\starget\s*=\s*"_blank"'))[1] AS tag
   FROM ok)

@@ -20,10 +20,13 @@ from pyspark.sql.utils import AnalysisException
 
 
 def write_run_snapshot(df: DataFrame, root: str, run_id: str) -> DataFrame:
-    """Write ``df`` under ``root/run_id=<run_id>``, replacing only that run, and read it back."""
-    (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(root))
-    return df.sparkSession.read.parquet(root).where(F.col("run_id") == run_id)
+    """Write ``df`` under ``root/run_id=<run_id>``, replacing only that run, and read it back.
+
+    A run without rows replaces what it wrote before too, and its id stays text.
+    """
+    path = f"{root.rstrip('/')}/run_id={run_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).withColumn("run_id", F.lit(run_id))
 
 
 def _versions(spark: SparkSession, root: str) -> DataFrame | None:

@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from repopulse.functions import ranking
 from repopulse.operators import releases
 from repopulse.plans import health
 from tests.reference import canon_rows
@@ -47,14 +46,6 @@ def test_score_table_plan_stays_in_the_jvm(spark, sf001):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-def test_versioning_same_when_every_repository_is_hot(spark, sf001, monkeypatch):
-    expected = canon_rows(releases.versioning_score(spark, sf001).collect())
-    # Every repository above the bound: all ordered steps take the range-partitioned path.
-    monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", 0)
-    assert canon_rows(releases.versioning_score(spark, sf001).collect()) == expected
-    assert len(expected) > 0
-
-
 def test_score_table_does_not_depend_on_partitions(spark, odd_dir, partitions):
     results = []
     for n in (3, 13):

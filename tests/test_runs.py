@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from repopulse.functions.ranking import global_position, global_rank, previous_in_group
 from repopulse.operators import keywords, security
 from repopulse.plans import runs
+from repopulse.plans.runs import process_batches
 from repopulse.sources.sinks import merge_latest, write_run_snapshot
 from repopulse.sources.tables import read_table
 from repopulse.streaming import downloads as stream
@@ -173,9 +174,9 @@ def test_keyword_topk_matches_brute_force(spark):
         assert got[got.full_name == name].sort_values("rank")["word"].tolist() == best
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 100, 10**6])
-def test_previous_in_group_matches_lag(spark, max_group_rows):
-    # One hot group holds most rows, so it spans several range partitions; NULL order values sort last.
+@pytest.mark.parametrize("stretch", [1, 10, 1000])
+def test_previous_in_group_matches_lag(spark, stretch):
+    # One hot group holds most rows, so it has many stretches; NULL order values sort last.
     rng = np.random.default_rng(7)
     n = 600
     pdf = pd.DataFrame({"id": range(n), "g": np.where(rng.random(n) < 0.7, 1, rng.integers(2, 9, n)),
@@ -184,8 +185,7 @@ def test_previous_in_group_matches_lag(spark, max_group_rows):
     pdf.loc[::13, "v"] = np.nan
     df = spark.createDataFrame(pdf).select(
         "id", "g", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("t", "v")])
-    got = previous_in_group(df, ["g"], [F.col("t").asc_nulls_last(), F.col("id").asc()], ["v", "id"],
-                            partitions=7, max_group_rows=max_group_rows).select("id", F.col("prev.id").alias("prev_id"),
+    got = previous_in_group(df, ["g"], ["t", "id"], ["v", "id"], part=F.floor(F.col("t") / stretch)).select("id", F.col("prev.id").alias("prev_id"),
                                                  F.col("prev.v").alias("prev_v"),
                                                  F.col("prev").isNull().alias("first")).toPandas()
     ordered = pdf.sort_values(["g", "t", "id"], na_position="last")
@@ -212,3 +212,16 @@ def test_cosine_of_unnormalised_and_zero_vectors(spark):
     got = [r.c for r in df.select(keywords.cosine(F.col("a"), F.col("b")).alias("c")).collect()]
     assert got[0] == pytest.approx(1.0) and got[1] == pytest.approx(0.0)
     assert got[2] is None and got[3] == pytest.approx(-1.0)
+
+
+def test_snapshot_keeps_its_id_and_forgets_old_rows(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id long, name string")
+    assert {r.run_id for r in write_run_snapshot(rows, str(tmp_path), "007").collect()} == {"007"}
+    write_run_snapshot(rows, str(tmp_path), "008")
+    assert write_run_snapshot(rows.limit(0), str(tmp_path), "007").count() == 0
+    assert write_run_snapshot(rows, str(tmp_path), "008").count() == 2
+
+
+def test_finished_batches_are_not_redone(spark, sf001, tmp_path):
+    assert len(process_batches(spark, sf001, str(tmp_path), batches=64)) == 64
+    assert process_batches(spark, sf001, str(tmp_path), batches=64) == []
