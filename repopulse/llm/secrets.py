@@ -28,6 +28,8 @@ KEYWORD = re.compile(rb"passw(?:or)?d|secret|token|api_?key")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 ASSIGN_VALUE, ACCESS_LENGTH, HEX_LENGTH, RANDOM_LENGTH = 8, 16, 32, 20
 TRAINING_DOCUMENTS = 4_000
+#: Occurrences below which a symbol counts as seldom seen.
+SELDOM = 10
 #: A string is random when the ratio is at least this many nats, and this many a character.
 RANDOM_NATS, RANDOM_NATS_PER_CHARACTER = 12.0, 0.5
 
@@ -100,8 +102,10 @@ def fit_ratio(docs: DataFrame) -> np.ndarray:
     shape = (len(_SYMBOLS), len(_SYMBOLS))
     logs = []
     for column, more in (("secret", pair_counts(random_strings())), ("ordinary", np.zeros(shape, np.int64))):
-        total = more + sum(np.frombuffer(p[column], np.int64).reshape(shape) for p in parts) + 0.5
-        logs.append(np.log(total / total.sum(1, keepdims=True)))
+        total = more + sum(np.frombuffer(p[column], np.int64).reshape(shape) for p in parts)
+        # Where a symbol was seldom seen, what follows it is as common as it is overall.
+        overall = (total.sum(0) + 0.5) / (total.sum() + 0.5 * len(total))
+        logs.append(np.log((total + SELDOM * overall) / (total.sum(1, keepdims=True) + SELDOM)))
     return logs[0] - logs[1]
 
 
