@@ -1,14 +1,12 @@
 """Column expressions shared by all component scores."""
 
 from repopulse.functions.scoring import (
-    days_between,
     log_scale,
     normalized,
     presence_flag,
     ratio,
     round2,
     s_shape,
-    to_count,
 )
 
-__all__ = ["days_between", "log_scale", "normalized", "presence_flag", "ratio", "round2", "s_shape", "to_count"]
+__all__ = ["log_scale", "normalized", "presence_flag", "ratio", "round2", "s_shape"]

@@ -57,27 +57,6 @@ def presence_flag(c: Column | str) -> Column:
     return F.when(_col(c).rlike(r"(?U)\S"), F.lit(1)).otherwise(F.lit(0))
 
 
-def to_count(c: Column | str) -> Column:
-    """Parse a count that may carry thousands separators (``"11,000"``); unparsable is NULL."""
-    return F.expr(f"try_cast(regexp_replace({_sql(c)}, ',', '') AS BIGINT)")
-
-
-def _sql(c: Column | str) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("to_count takes a column name")
-
-
-def days_between(later: Column | str, earlier: Column | str) -> Column:
-    """Fractional days from ``earlier`` to ``later`` (microsecond precision)."""
-    return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))).cast("double") / float(MICROS_PER_DAY)
-
-
-def zero_to_null(c: Column | str) -> Column:
-    x = _col(c)
-    return F.when(x == 0, F.lit(None).cast("double")).otherwise(x)
-
-
 def trim_ws(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space (``trim`` only strips spaces)."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
