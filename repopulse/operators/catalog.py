@@ -48,6 +48,12 @@ def resolve_names(repos: DataFrame, names: DataFrame) -> DataFrame:
     return names.select("name").distinct().join(best, "name", "left")
 
 
+def project_lookup(spark: SparkSession, base_dir: str, names: list[str]) -> DataFrame:
+    """Repositories that user-typed ``names`` stand for."""
+    typed = spark.createDataFrame([(name,) for name in names], "name string")
+    return resolve_names(Tables(spark, base_dir).repositories, typed)
+
+
 def active_repo_catalog(spark: SparkSession, base_dir: str, as_of: str = params.DEFAULT_AS_OF) -> DataFrame:
     """Recently pushed repositories with packages, ranked by stars plus contributions."""
     t = Tables(spark, base_dir)

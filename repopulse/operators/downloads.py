@@ -5,12 +5,13 @@ Sources by platform:
 * Pypi       recent = distinct download events in the window (event log)
 * NPM, Cran  recent (and Cran total) from daily counts, latest fetch per day
 * Julia      recent from daily counts keyed by package uuid, trailing the last day seen
-* Clojars    total from the per-version count map
+* Clojars, Conda  total from per-version counts, latest fetch per version; for Clojars the
+  registry's own count map stands in where a package has none
 * NuGet, Haxelib, Hackage, Sublime       total from registry pages
 * Rubygems, CocoaPods, Packagist, Emacs  total from registry JSON; NPM recent as fallback
 
-All sources are reduced to one fact table keyed by (platform, package name), which
-meets the packages in one join; the per-repository rollup is a grouped sum.
+All sources are reduced to one fact table keyed by platform and package name (for Clojars
+``group/name``), which meets the packages in one join; the per-repository rollup is a grouped sum.
 """
 
 from __future__ import annotations
@@ -103,28 +104,47 @@ def uuid_repo_map(packages: DataFrame) -> DataFrame:
         "package_uuid", F.col("id").alias("project_id"), repo.alias("repo"))
 
 
+def version_totals(versions: DataFrame) -> DataFrame:
+    """All-time downloads per package over the latest count of each version; NULL where no count is known."""
+    latest = (versions.groupBy("platform", "package", "version")
+              .agg(F.max(F.struct("fetched_at", "downloads")).alias("_v")))
+    return latest.groupBy("platform", "package").agg(F.sum("_v.downloads").alias("total_downloads"))
+
+
+def registry_names(packages: DataFrame, groups: DataFrame) -> DataFrame:
+    """(project_id, platform, package, key): the name under which a registry counts each package.
+
+    Clojars counts ``group/name``; a package without a known group is its own group.
+    """
+    group = groups.groupBy("project_id").agg(F.max("group_name").alias("group_name"))
+    named = packages.select(F.col("id").alias("project_id"), "platform", F.col("name").alias("package"))
+    qualified = F.concat(F.coalesce("group_name", "package"), F.lit("/"), F.col("package"))
+    return named.join(group, "project_id", "left").select(
+        "project_id", "platform", "package",
+        F.when(F.col("platform") == "Clojars", qualified).otherwise(F.col("package")).alias("key"))
+
+
 def download_facts(packages: DataFrame, events: DataFrame, daily: DataFrame, payloads: DataFrame,
+                   groups: DataFrame, versions: DataFrame,
                    as_of_date: str = params.DEFAULT_AS_OF_DATE,
                    days: int = params.RECENT_DOWNLOAD_DAYS) -> DataFrame:
     """(project_id, total_downloads, recent_downloads) for every package, by its platform's source."""
-    key_cols = ["platform", "package", "total_downloads", "recent_downloads"]
     pages = extract_page_downloads(payloads).select(
         "source", F.col("key").alias("package"), "total_downloads", F.lit(None).cast("bigint").alias("recent_downloads"))
     api = extract_api_downloads(payloads).select(
         "source", F.col("key").alias("package"), "total_downloads", "recent_downloads")
     clojars = extract_version_totals(payloads).select(
-        F.lit("clojars").alias("source"), F.regexp_replace("key", r"^([^/]+)/\1$", "$1").alias("package"), "total_downloads",
+        F.lit("clojars").alias("source"), F.col("key").alias("package"), "total_downloads",
         F.lit(None).cast("bigint").alias("recent_downloads"))
     mapping = F.create_map(*[x for kv in PAYLOAD_PLATFORMS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     payload_facts = pages.unionByName(api).unionByName(clojars).select(
         mapping[F.col("source")].alias("platform"), "package", "total_downloads", "recent_downloads")
-    daily_facts = range_totals(daily, as_of_date, days).select(*key_cols, F.lit(True).alias("daily"))
-    # Daily counts hold; a registry's answer stands in where a package has none.
-    by_source = lambda c: F.coalesce(F.max(F.when(F.col("daily"), F.col(c))), F.max(F.when(~F.col("daily"), F.col(c)))).alias(c)
-    facts = (daily_facts.unionByName(payload_facts.withColumn("daily", F.lit(False)))
-             .groupBy("platform", "package").agg(by_source("total_downloads"), by_source("recent_downloads")))
-    by_name = (packages.select(F.col("id").alias("project_id"), "platform", F.col("name").alias("package"))
-               .join(facts, ["platform", "package"], "left"))
+    counted = range_totals(daily, as_of_date, days).unionByName(version_totals(versions), allowMissingColumns=True)
+    # Daily and per-version counts hold; a registry's answer stands in where a package has none.
+    by_source = lambda c: F.coalesce(F.max(F.when(F.col("counted"), F.col(c))), F.max(F.when(~F.col("counted"), F.col(c)))).alias(c)
+    facts = (counted.withColumn("counted", F.lit(True)).unionByName(payload_facts.withColumn("counted", F.lit(False)))
+             .groupBy("platform", F.col("package").alias("key")).agg(by_source("total_downloads"), by_source("recent_downloads")))
+    by_name = registry_names(packages, groups).join(facts, ["platform", "key"], "left")
     pypi = pypi_recent(packages, events, as_of_date, days).select(
         "project_id", F.col("recent_downloads").alias("pypi_recent"))
     julia = trailing_requests(daily, packages, days).select(
@@ -172,12 +192,14 @@ def package_download_lookup(spark: SparkSession, base_dir: str, as_of_date: str
                             days: int = params.RECENT_DOWNLOAD_DAYS) -> DataFrame:
     """Total and recent downloads of every package from its platform's source."""
     t = Tables(spark, base_dir)
-    return download_facts(t.packages, t.download_events, t.daily_downloads, t.payloads, as_of_date, days)
+    return download_facts(t.packages, t.download_events, t.daily_downloads, t.payloads, t.package_groups,
+                          t.version_downloads, as_of_date, days)
 
 
 def repo_download_rollup(spark: SparkSession, base_dir: str, as_of_date: str = params.DEFAULT_AS_OF_DATE,
                          days: int = params.RECENT_DOWNLOAD_DAYS) -> DataFrame:
     """Total and recent downloads summed over each repository's packages."""
     t = Tables(spark, base_dir)
-    facts = download_facts(t.packages, t.download_events, t.daily_downloads, t.payloads, as_of_date, days)
+    facts = download_facts(t.packages, t.download_events, t.daily_downloads, t.payloads, t.package_groups,
+                          t.version_downloads, as_of_date, days)
     return repo_downloads(facts, t.packages)

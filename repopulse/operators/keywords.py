@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repopulse import params
+from repopulse.operators.documents import latest_documents
 from repopulse.sources.tables import Tables
 
 Encoder = Callable[[pd.Series], list]
@@ -49,13 +50,6 @@ def hashing_encoder(dim: int = 64, n: int = 3) -> Encoder:
 _HASH_MULTIPLIER = 1_000_003
 
 
-def latest_documents(repo_files: DataFrame) -> DataFrame:
-    """One row per (full_name, path): latest fetch, then longest, then greatest content."""
-    return (repo_files.groupBy("full_name", "path")
-            .agg(F.max(F.struct("fetched_at", F.length("content").alias("len"), "content")).alias("_d"))
-            .select("full_name", "path", F.col("_d.content").alias("content")))
-
-
 def candidate_words(docs: DataFrame, stop_words=params.STOP_WORDS) -> DataFrame:
     """Distinct lower-case words of two or more word characters per document, less stop words."""
     words = F.regexp_extract_all(F.lower(F.col("content")), F.lit(r"(?U)\w+"), 0)
@@ -146,8 +140,8 @@ def text_embed(spark: SparkSession, base_dir: str, encoder: Encoder | None = Non
 
 def keyword_topk(spark: SparkSession, base_dir: str, encoder: Encoder | None = None,
                  k: int = params.TOPK_KEYWORDS) -> DataFrame:
-    """The ``k`` candidate words nearest each README by cosine similarity."""
-    return nearest_keywords(readme_documents(Tables(spark, base_dir).repo_files), encoder or hashing_encoder(), k)
+    """The ``k`` candidate words nearest each documentation file by cosine similarity."""
+    return nearest_keywords(latest_documents(Tables(spark, base_dir).repo_files), encoder or hashing_encoder(), k)
 
 
 def governance_keyword_extract(spark: SparkSession, base_dir: str, encoder: Encoder | None = None,

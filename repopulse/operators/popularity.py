@@ -100,5 +100,6 @@ def popularity_evidence_build(spark: SparkSession, base_dir: str,
                               as_of_date: str = params.DEFAULT_AS_OF_DATE) -> DataFrame:
     """Popularity evidence per repository with downloads gathered from every platform."""
     t = Tables(spark, base_dir)
-    facts = download_facts(t.packages, t.download_events, t.daily_downloads, t.payloads, as_of_date)
+    facts = download_facts(t.packages, t.download_events, t.daily_downloads, t.payloads, t.package_groups,
+                           t.version_downloads, as_of_date)
     return popularity_evidence(t.repositories, t.packages, repo_downloads(facts, t.packages))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse import params
+from repopulse.functions.ranking import previous_in_group
 from repopulse.session import checkpoint_dir
 from repopulse.sources.sinks import overwrite_table
 from repopulse.sources.tables import Tables
@@ -86,6 +87,26 @@ def ingest_reports(scorecards: DataFrame) -> DataFrame:
     ).dropDuplicates()
 
 
+def falling_checks(scorecards: DataFrame) -> DataFrame:
+    """Every check score below the same check's last earlier one in a valid report of its repository.
+
+    Inconclusive scores (NULL or negative) are passed over.  Reports that agree in repository,
+    date and commit are one, whose lowest conclusive score holds.
+    """
+    valid, _ = split_reports(scorecards)
+    checks = valid.select(F.col("repo.name").alias("repo_name"), F.to_date("date").alias("report_date"),
+                          F.col("repo.commit").alias("commit"), F.explode(last_wins_checks()).alias("c"))
+    scores = (checks.where(F.col("c.score") >= 0)
+              .groupBy("repo_name", F.col("c.name").alias("check_name"), "report_date", "commit")
+              .agg(F.min("c.score").alias("score"))
+              .withColumn("has_commit", F.col("commit").isNotNull()))
+    compared = previous_in_group(scores, ["repo_name", "check_name"], ["report_date", "has_commit", "commit"],
+                                 ["report_date", "score"], F.trunc("report_date", "month"))
+    return compared.where(F.col("score") < F.col("prev.score")).select(
+        "repo_name", "check_name", "report_date", "commit", "score",
+        F.col("prev.report_date").alias("previous_date"), F.col("prev.score").alias("previous_score"))
+
+
 def pivot_reports(scorecards: DataFrame, names=params.SCORECARD_CHECKS) -> DataFrame:
     listed = F.array(*[F.lit(n) for n in names])
     all_names = F.transform("checks", lambda c: c["name"])
@@ -192,3 +213,8 @@ def security_json(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     ev = security_evidence(t.scorecards, t.repositories, write_invalid=False)
     return ev.select("repository_id", "security_score", security_json_col().alias("security_json"))
+
+
+def security_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Security checks whose score fell from one report of a repository to the next."""
+    return falling_checks(Tables(spark, base_dir).scorecards)

@@ -50,3 +50,6 @@ RELEASE_YEAR_DIVISORS = (1, 3, 18)
 
 # Share of commits the leading contributors must stay under (percent).
 CONCENTRATION_PERCENT = 55
+
+# Share of a repository's commits with which one person carries it alone.
+SOLE_MAINTAINER_PERCENT = 55

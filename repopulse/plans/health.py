@@ -97,7 +97,8 @@ def evidence_builders(t: Tables, as_of_date: str = params.DEFAULT_AS_OF_DATE, wr
     packages = t.packages.join(repos.select(F.col("id").alias("repository_id")), "repository_id", "left_semi")
 
     def popularity() -> DataFrame:
-        facts = D.download_facts(packages, t.download_events, t.daily_downloads, t.payloads, as_of_date)
+        facts = D.download_facts(packages, t.download_events, t.daily_downloads, t.payloads, t.package_groups,
+                                 t.version_downloads, as_of_date)
         return P.popularity_evidence(repos, packages, D.repo_downloads(facts, packages))
 
     return {

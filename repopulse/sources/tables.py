@@ -127,6 +127,17 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("content", T.StringType()),
         T.StructField("fetched_at", T.TimestampType()),
     ]),
+    "package_groups": T.StructType([
+        T.StructField("project_id", T.LongType()),
+        T.StructField("group_name", T.StringType()),
+    ]),
+    "version_downloads": T.StructType([
+        T.StructField("platform", T.StringType()),
+        T.StructField("package", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("downloads", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]),
     "payloads": T.StructType([
         T.StructField("source", T.StringType()),
         T.StructField("key", T.StringType()),
