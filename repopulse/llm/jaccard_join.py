@@ -7,9 +7,10 @@ indexed.  Relations between sets then save most comparisons:
 * equal sets are one set;
 * a shingle that no other set has can link nothing, and a set with too many of them is
   dropped before the index is built;
-* every set of an index list is first compared with the head of the list.  Sets linked that
-  way share one answer, so the rest of the list is compared only across different answers,
-  and there only where position and size allow enough common shingles.
+* every set of an index list is first compared with the head of the list, and sets that a
+  head is similar to form its group.  Distances add up, so the members of two groups can only
+  be similar where the heads are not too far apart: a set's candidates come from those of its
+  head, and only groups that pass are compared set by set.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.components import connected_components
@@ -32,6 +33,10 @@ COMMON, ALL = 75, 100
 BUCKET_SHINGLES = 1_000_000
 #: Shingles that a task gathers before it deals them to their buckets.
 DEALT_SHINGLES = 500_000
+#: At most about this many sets, and shingles, on either side are compared in one step.
+BLOCK_SETS, BLOCK_SHINGLES = 1_024, 1_000_000
+#: Shingles that are counted together when blocks are compared.
+COUNTED_SHINGLES = 2_048
 _POSTING = np.dtype([("shingle", "<u8"), ("set", "<i8"), ("size", "<i4"), ("sets", "<i4")])
 
 
@@ -139,19 +144,71 @@ def linkable_sets(texts: DataFrame, buckets: int) -> DataFrame:
     return counted.groupBy("bucket").applyInArrow(by_set, "set_id bigint, size bigint, unshared bigint, shingles array<bigint>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The (a, b) pairs of sets that are similar enough."""
+def _verified(pairs: DataFrame, sets: DataFrame, steps: Column | int = 1) -> DataFrame:
+    """The (a, b) pairs of sets at most ``steps`` times as far apart as similar sets may be."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("shingles").alias(f"of_{name}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
+    common, least = F.size(F.array_intersect("of_a", "of_b")), ALL - F.lit(steps) * (ALL - COMMON)
     return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
-            .where(F.col("common") * ALL >= (F.col("size_a") + F.col("size_b") - F.col("common")) * COMMON).select("a", "b"))
+            .where(F.col("common") * ALL >= (F.col("size_a") + F.col("size_b") - F.col("common")) * least).select(*pairs.columns))
 
 
-def similar_sets(sets: DataFrame) -> DataFrame:
-    """(node, component) of all linked sets of a fixed frame from ``linkable_sets``."""
+def _common_shingles(shingles: pa.ListArray, split: int) -> np.ndarray:
+    """How many shingles each of the first ``split`` lists shares with each of the others."""
+    row = np.repeat(np.arange(len(shingles)), shingles.value_lengths().to_numpy())
+    known, code = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    common = np.zeros((split, len(shingles) - split), np.float32)
+    for low in range(0, len(known), COUNTED_SHINGLES):
+        first, last = np.searchsorted(code, [low, low + COUNTED_SHINGLES])
+        held = np.zeros((len(shingles), min(COUNTED_SHINGLES, len(known) - low)), np.float32)
+        held[row[first:last], code[first:last] - low] = 1
+        common += held[:split] @ held[split:].T
+    return common.astype(np.int64)
+
+
+def _compared(groups: DataFrame, members: DataFrame) -> DataFrame:
+    """(a, b, links) of the sets in (a, b) pairs of groups, where a group may be paired with itself.
+
+    ``links`` is the number of documents in group ``b`` that set ``a`` is similar to, where there are any.
+    A row may cover a part of the group.
+    """
+    blocks = members.groupBy("group").agg(F.max("blocks").alias("blocks"))
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    side = lambda name: blocks.select(F.col("group").alias(name), F.col("blocks").alias(f"blocks_{name}"))
+    met = (groups.join(side("a"), "a").join(side("b"), "b").select("a", "b", "blocks_b", every("blocks_a").alias("block_a"))
+           .select("a", "b", "block_a", every("blocks_b").alias("block_b")).where("a <> b or block_a <= block_b"))
+    key = ["a", "b", "block_a", "block_b"]
+    sides = [met.join(members.withColumnsRenamed({"group": name, "block": f"block_{name}"}), [name, f"block_{name}"])
+             .select(*key, F.lit(name == "b").alias("second"), "set_id", "size", "copies", "shingles") for name in ("a", "b")]
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("second").combine_chunks()
+        ids, size, copies = (table[c].to_numpy() for c in ("set_id", "size", "copies"))
+        split = len(ids) - int(table["second"].to_numpy().sum())
+        common = _common_shingles(table["shingles"].combine_chunks(), split)
+        near = common * ALL >= (size[:split, None] + size[None, split:] - common) * COMMON
+        near &= ids[:split, None] != ids[None, split:]
+        a, b, block_a, block_b = (table[c][0].as_py() for c in key)
+        links, other = near @ copies[split:], np.full(len(ids), b)
+        if (a, block_a) != (b, block_b):
+            links = np.append(links, copies[:split] @ near)
+            other[split:] = a
+        found = np.flatnonzero(links)
+        return pa.table({"a": ids[found], "b": other[found], "links": links[found]})
+
+    return sides[0].union(sides[1]).groupBy(*key).applyInArrow(compare, "a bigint, b bigint, links bigint")
+
+
+def similar_sets(sets: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, component) of all linked sets of a fixed frame from ``linkable_sets``, and (set_id, links).
+
+    ``copies`` has the number of documents of each set_id; ``links`` counts the documents of
+    all other sets that a set is similar to.
+    """
     indexed = (F.col("size") - F.ceil(F.col("size") * COMMON / ALL) + 1 - F.col("unshared")).cast("int")
     entries = sets.select("set_id", "size", "unshared", F.posexplode(F.slice("shingles", F.lit(1), indexed)).alias("nth", "shingle"))
-    entries = entries.select("shingle", "set_id", "size", (F.col("unshared") + F.col("nth")).alias("place"))
+    entries = entries.select("shingle", "set_id", "size", (F.col("size") - F.col("unshared") - F.col("nth")).alias("rest"))
     sizes_allow = lambda a, b: (a * ALL >= b * COMMON) & (b * ALL >= a * COMMON)
 
     heads = entries.groupBy("shingle").agg(F.min(F.struct("set_id", "size")).alias("head"), F.count("*").alias("n")).where("n > 1")
@@ -160,40 +217,70 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         F.col("set_id").alias("a"), F.col("head.set_id").alias("b")).distinct()
     links = stored(_verified(pairs, sets), "links")
 
-    answers = connected_components(links).select(F.col("node").alias("set_id"), "component")
-    entries = stored(entries.join(answers, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "entries")
-    mixed = (entries.groupBy("shingle").agg(F.min(F.struct("set_id", "component")).alias("head"), F.min("component").alias("low"),
-                                            F.max("component").alias("high"))
-             .where("low <> high").select("shingle", F.col("head.component").alias("answer")))
-    entries = entries.join(mixed, "shingle")
-    a, b = entries.where(F.col("component") != F.col("answer")).alias("x"), entries.alias("y")
+    # A set belongs to the first head that it is similar to, or is a group of its own.
+    first = links.groupBy(F.col("a").alias("set_id")).agg(F.min("b").alias("head"))
+    placed = stored(sets.select("set_id", "size").join(first, "set_id", "left").join(copies, "set_id")
+                    .select("set_id", "size", "copies", F.coalesce("head", "set_id").alias("group")), "placed")
+    groups = placed.groupBy("group").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.min("set_id").alias("low"),
+                                         F.max("set_id").alias("high"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    members = (placed.join(groups.select("group", blocks.alias("blocks")), "group")
+               .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")).join(sets.select("set_id", "shingles"), "set_id"))
+
+    # Two similar sets meet in the list of the first shingle that both have, and so do their groups.
+    lists = stored(entries.join(placed.select("set_id", "group"), "set_id").groupBy("shingle", "group").agg(
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max("rest").alias("rest"),
+        F.max((F.col("set_id") != F.col("group")).cast("int")).alias("led")), "lists")
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    rest = F.least(x("size") - x("place"), y("size") - y("place"))
-    across = (x("component") != y("component")) & ((y("component") == y("answer")) | (x("set_id") < y("set_id")))
-    pairs = a.join(b, (x("shingle") == y("shingle")) & across & sizes_allow(x("size"), y("size"))
-                   & (rest * (ALL + COMMON) >= (x("size") + y("size")) * COMMON))
-    more = _verified(pairs.select(x("set_id").alias("a"), y("set_id").alias("b")).distinct(), sets)
-    return connected_components(links.union(more))
-
-
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash, n_shingles, component_id and group of every document.
-
-    component_id is the smallest doc_id that links lead to.  Documents without words, null
-    texts among them, are linked with nothing and have no group.  Equal documents are linked.
-    """
+    possible = ((x("high") * ALL >= y("low") * COMMON) & (y("high") * ALL >= x("low") * COMMON)
+                & (F.least(x("rest"), y("rest")) * (ALL + COMMON) >= (x("low") + y("low")) * COMMON))
+    pairs = lists.alias("x").join(lists.alias("y"), (x("shingle") == y("shingle")) & (x("group") < y("group")) & possible)
+    pairs = pairs.groupBy(x("group").alias("a"), y("group").alias("b")).agg(F.max(1 + x("led") + y("led")).alias("steps"))
+    close = stored(_verified(pairs, sets, F.col("steps")), "close")
+    across = stored(_compared(close.where("steps > 1").select("a", "b"), members), "across")
+    # Where only the heads can be similar, they have been compared already.
+    single = close.where("steps = 1").select("a", "b")
+    components = connected_components(links.union(single).union(across.select("a", "b")))
+
+    # So have the two sets of a head with one other.
+    couple = (F.col("n") == 2) & (F.col("low") == F.col("group"))
+    within = _compared(groups.where((F.col("n") > 1) & ~couple).select(F.col("group").alias("a"), F.col("group").alias("b")), members)
+    known = single.union(groups.where(couple).select("low", "high"))
+    known = known.union(known.select("b", "a")).join(copies.select(F.col("set_id").alias("b"), "copies"), "b").select("a", "b", "copies")
+    counts = known.union(across).union(within).groupBy(F.col("a").alias("set_id")).agg(F.sum("copies").alias("links"))
+    return components, counts
+
+
+def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """doc_id, text_hash, n_shingles, set_id and group of every document, and (set_id, n_links)."""
     limit_text_batches()
     numbers = F.arrow_udf(_set_numbers, "size bigint, set_id bigint")
     rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), numbers("text").alias("found"))
                   .select("doc_id", "text_hash", F.col("found.size").alias("n_shingles"), "found.set_id"), "sets")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     sets = stored(linkable_sets(docs.select("text"), 1 + total // BUCKET_SHINGLES), "linkable")
-    answers = similar_sets(sets).select(F.col("node").alias("set_id"), "component")
-    worded = rows.where("n_shingles > 0").join(answers, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
+    copies = rows.where("n_shingles > 0").groupBy("set_id").agg(F.count("*").alias("copies"))
+    components, counts = similar_sets(sets, copies)
+    group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
+    grouped = rows.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", group).drop("component")
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    return grouped, copies.join(counts, "set_id", "left").select("set_id", n_links)
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, n_shingles, component_id, n_links and group of every document.
+
+    n_links is the number of other documents that are similar to this one, equal ones among
+    them.  component_id is the smallest doc_id that links lead to.  Documents without words,
+    null texts among them, are linked with nothing and have no group.
+    """
+    rows, counts = _grouped(docs)
+    worded = rows.where("group is not null").join(counts, "set_id")
     smallest = worded.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    linked = worded.join(smallest, "group").select("doc_id", "text_hash", "n_shingles", "component_id", "group")
-    alone = rows.where("n_shingles = 0")
-    return linked.union(alone.select("doc_id", "text_hash", "n_shingles", "doc_id", F.lit(None).cast("bigint")))
+    linked = worded.join(smallest, "group").select("doc_id", "text_hash", "n_shingles", "component_id", "n_links", "group")
+    none = F.lit(None).cast("bigint")
+    alone = rows.where("group is null").select("doc_id", "text_hash", "n_shingles", "doc_id", F.lit(0).cast("bigint"), none)
+    return linked.union(alone)
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
@@ -202,7 +289,7 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     Documents without a group all stay.  Rows that agree in doc_id and text stay or go together.
     """
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash"))
-    grouped = stored(similar_documents(docs).where("group is not null").select("group", order.alias("row")), "groups")
+    grouped = stored(_grouped(docs)[0].where("group is not null").select("group", order.alias("row")), "groups")
     first = grouped.groupBy("group").agg(F.min("row").alias("first"))
     dropped = grouped.join(first, "group").where("row <> first").select(F.col("row.doc_id").alias("gone"), F.col("row.text_hash").alias("gone_text"))
     return docs.join(dropped, (F.xxhash64(docs["text"]) == F.col("gone_text")) & docs["doc_id"].eqNullSafe(F.col("gone")), "left_anti")
@@ -211,4 +298,4 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
 def document_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    return similar_documents(docs).select("doc_id", "n_shingles", "component_id")
+    return similar_documents(docs).select("doc_id", "n_shingles", "component_id", "n_links")

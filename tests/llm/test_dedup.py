@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from repopulse.llm import jaccard_join
 from repopulse.llm.components import connected_components
 from repopulse.llm.embedding_dedup import near_duplicates
 from repopulse.llm.exact_dedup import document_duplicates, without_copies
@@ -88,6 +89,28 @@ def test_similar_documents_match_all_pairs(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} == set(expected.values()) - {7}
 
 
+@pytest.mark.parametrize("block", [4, 1_024])
+def test_every_similar_document_is_counted(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block)
+    random = np.random.RandomState(4)
+    rows = [(1, None), (2, ""), (3, "a b"), (4, "A  b")]
+    for i in range(10, 250):
+        if i % 30 == 10:
+            text = [f"w{n}" for n in random.randint(0, 500, 90)]
+        changed = list(text)
+        for at in random.randint(0, 90, random.randint(0, 4)):
+            changed[at] = "new"
+        rows.append((i, " ".join(changed)))
+    sets = {i: shingles(t) for i, t in rows}
+    expected = {i: sum(similar(sets[i], sets[j]) for j in sets if i != j) for i in sets}
+    found = document_similarity(spark, save(spark, tmp_path, rows)).collect()
+    assert {r.doc_id: r.n_links for r in found} == expected
+    group = components(sets, [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])])
+    assert {r.doc_id: r.component_id for r in found} == group
+    sizes = {c: list(group.values()).count(c) for c in group.values()}
+    assert any(0 < expected[i] < sizes[group[i]] - 1 for i in sets)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(129, 129), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
