@@ -2,7 +2,7 @@
 
 Three patterns find assignments, access keys and hexadecimal strings.  Beyond them two
 character Markov models, one of random strings and one of ordinary words and identifiers,
-judge every long unbroken string by its log-likelihood ratio.
+judge every long unbroken string, and each stretch of it, by its log-likelihood ratio.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ ASSIGN_VALUE, ACCESS_LENGTH, HEX_LENGTH, RANDOM_LENGTH = 8, 16, 32, 20
 TRAINING_DOCUMENTS = 4_000
 #: Occurrences below which a symbol counts as seldom seen.
 SELDOM = 10
-#: A string is random when the ratio is at least this many nats, and this many a character.
+#: A string or a stretch of it is random when the ratio is at least this many nats, and this many a character.
 RANDOM_NATS, RANDOM_NATS_PER_CHARACTER = 12.0, 0.5
 
 _SYMBOLS = (string.ascii_letters + string.digits + "+/_=-").encode()
@@ -109,8 +109,31 @@ def fit_ratio(docs: DataFrame) -> np.ndarray:
     return logs[0] - logs[1]
 
 
-def _random_spans(data: np.ndarray, offsets: np.ndarray, ratio: np.ndarray) -> list[tuple[int, int, int]]:
-    start, end = runs(_UNBROKEN[data], offsets)
+def _stretches(steps: list[float]) -> Iterator[tuple[int, int]]:
+    """First and last character of every stretch that is random enough for each of its characters.
+
+    A running sum of what the steps exceed the least ratio by starts anew once it is used up.
+    A stretch ends where the sum was highest, and the search goes on from there.
+    """
+    at, start, total, best, end = 1, 0, 0.0, 0.0, 0
+    while at < len(steps):
+        total += steps[at] - RANDOM_NATS_PER_CHARACTER
+        if total > best:
+            best, end = total, at
+        at += 1
+        if total <= 0 or at == len(steps):
+            if best > 0:
+                yield start, end
+                at = end + 1
+            start, total, best = at - 1, 0.0, 0.0
+
+
+def _random_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, ratio: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of random strings among the bytes that are ``inside``.
+
+    A string that is not random as a whole may hold keys behind a path or between identifiers.
+    """
+    start, end = runs(inside, offsets)
     long = end - start >= RANDOM_LENGTH
     start, end = start[long], end[long]
     if not len(start):
@@ -122,13 +145,18 @@ def _random_spans(data: np.ndarray, offsets: np.ndarray, ratio: np.ndarray) -> l
     steps[begins] = 0
     nats = np.add.reduceat(steps, begins)
     hit = (nats >= RANDOM_NATS) & (nats >= RANDOM_NATS_PER_CHARACTER * size)
-    return [(s, 3, e) for s, e in zip(start[hit].tolist(), end[hit].tolist())]
+    spans = [(s, 3, e) for s, e in zip(start[hit].tolist(), end[hit].tolist())]
+    for i in np.flatnonzero(~hit & (np.add.reduceat(steps.clip(0), begins) >= RANDOM_NATS)).tolist():
+        own, first = steps[begins[i]:begins[i] + size[i]], int(start[i])
+        spans += [(first + a, 3, first + b + 1) for a, b in _stretches(own.tolist())
+                  if b + 1 - a >= RANDOM_LENGTH and own[a + 1:b + 1].sum() >= RANDOM_NATS]
+    return spans
 
 
 def secret_spans(text: Column | str, ratio: np.ndarray) -> Column:
     """Array of (kind, start, end) spans in characters, by start and then in the order of KINDS.
 
-    A random string that overlaps a span of a pattern is not listed again.  Null and empty
+    What a pattern has found is not judged again; the rest of its string is.  Null and empty
     texts have none.
     """
     cell = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -136,10 +164,10 @@ def secret_spans(text: Column | str, ratio: np.ndarray) -> Column:
     def find(part: pa.Array) -> pa.Array:
         data, offsets = text_bytes(part)
         spans = _pattern_spans(data, offsets)
-        covered = np.zeros(len(data) + 1, np.int32)
+        inside = _UNBROKEN[data]
         for start, _, end in spans:
-            covered[start:end] = 1
-        spans += [s for s in _random_spans(data, offsets, ratio) if not covered[s[0]:s[2]].any()]
+            inside[start:end] = False
+        spans += _random_spans(data, offsets, inside, ratio)
         rows: list[list[dict]] = [[] for _ in range(len(part))]
         if spans:
             spans.sort()
