@@ -4,10 +4,15 @@ Every three-word phrase of a document is looked up among those of the licence te
 Spark join.  A hit votes for a diagonal: the word of the document where the whole template
 would start.  Votes that agree on one diagonal are a literal copy; neighbouring diagonals
 together are a copy with words added or left out.
+
+Short notices count when most of their phrases are found.  Of a whole licence text a passage
+is enough.  Licences quote each other, so where several fit the same words the best one counts.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,18 +25,32 @@ from repopulse.llm.words import ALPHANUMERIC, find_words, hash_words, phrase_has
 GRAM = 3
 #: Phrases that settle a label wherever their words stand consecutively.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Openings of well-known licence texts, recognised with small changes too.
+_GNU_HEADER = ("{0} is free software you can redistribute it and or modify it under the terms of the gnu {1} public license "
+               "as published by the free software foundation either version {2} of the license or at your option any later version")
+_GNU = {"gpl-1": ("general", "1"), "gpl-2": ("general", "2"), "gpl-3": ("general", "3"), "lgpl-2": ("library general", "2"),
+        "lgpl-2.1": ("lesser general", "2 1"), "lgpl-3": ("lesser general", "3"), "agpl-3": ("affero general", "3")}
+_CREATIVE_COMMONS = {"cc-by": "", "cc-by-sa": " sharealike", "cc-by-nd": " noderivatives", "cc-by-nc": " noncommercial",
+                     "cc-by-nc-sa": " noncommercial sharealike", "cc-by-nc-nd": " noncommercial noderivatives"}
+#: Headers and openings of well-known licences, recognised with small changes too.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files": "mit",
     "you may not use this file except in compliance with the license": "apache-2",
-    "licensed under the gnu general public license version 3": "gpl-3",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    **{_GNU_HEADER.format("this program", *of): label for label, of in _GNU.items()},
+    **{f"licensed under the gnu {kind} public license version {version}": label for label, (kind, version) in _GNU.items()},
+    **{f"under the terms of the gnu {kind} public license version {version}": label for label, (kind, version) in _GNU.items()},
+    **{f"licensed under a creative commons attribution{more}": label for label, more in _CREATIVE_COMMONS.items()},
 }
+#: One file for each licence text, named by its label; what follows an underscore tells versions apart.
+TEXTS = Path(__file__).parent / "license_texts"
 #: Share of a notice's phrases that must be found, and how far apart its diagonals may lie.
 NOTICE_SHARE = 0.75
 DIAGONAL_GAP = 4
+#: Phrases of a licence text that make a passage, how many of them must at least stand in one run
+#: on a diagonal, and how many words apart phrases of a run may begin.
+PASSAGE, PASSAGE_RUN, RUN_GAP = 30, 5, 5
 
 
 def _gram_hashes(texts: pa.Array) -> pa.Array:
@@ -48,14 +67,24 @@ def _gram_hashes(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(out)
 
 
-def templates(spark: SparkSession, texts: dict[str, str]) -> DataFrame:
-    """(template, label, gram, gram_words, place, grams) for every phrase of every template text."""
-    rows = []
-    for text, label in texts.items():
-        words = text.split()
-        hashes = phrase_hashes(hash_words(text, ALPHANUMERIC), tuple(range(1, GRAM))).view(np.int64).tolist()
-        rows += [(text, label, h, " ".join(words[i:i + GRAM]), i, len(hashes)) for i, h in enumerate(hashes)]
-    return spark.createDataFrame(rows, "template string, label string, gram bigint, gram_words string, place int, grams int")
+def license_texts() -> dict[str, str]:
+    """Label of every whole licence text."""
+    return {path.read_text("utf-8"): path.stem.partition("_")[0] for path in sorted(TEXTS.glob("*.txt"))}
+
+
+def templates(spark: SparkSession, kinds: dict[str, dict[str, str]]) -> DataFrame:
+    """(template, kind, label, gram, gram_words, place, grams) for every phrase of every template.
+
+    Whole texts have no gram_words: a passage is long enough to be sure of without comparing words.
+    """
+    rows, template = [], 0
+    for kind, texts in kinds.items():
+        for text, label in texts.items():
+            words, template = text.split(), template + 1
+            hashes = phrase_hashes(hash_words(text, ALPHANUMERIC), tuple(range(1, GRAM))).view(np.int64).tolist()
+            rows += [(template, kind, label, h, None if kind == "text" else " ".join(words[i:i + GRAM]), i, len(hashes))
+                     for i, h in enumerate(hashes)]
+    return spark.createDataFrame(rows, "template int, kind string, label string, gram bigint, gram_words string, place int, grams int")
 
 
 def _words_between(text: Column, start: Column, end: Column) -> Column:
@@ -69,13 +98,13 @@ def license_notices(docs: DataFrame, phrases_: dict[str, str] = PHRASES, notices
     """One row per document: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     n_base counts the places of the literal phrases, first_word and last_word are the least
-    and greatest of them.  ``labels`` adds those of notices; ``score`` is the found share of
-    the best match.  A null, empty or short text has no match.
+    and greatest of them.  ``labels`` adds those of notices and licence texts; ``score`` is the
+    found share of the best match.  A null, empty or short text has no match.
     """
     spark = docs.sparkSession
     # Each document also holds one phrase of its own, so that it has a row without any match.
     mark = F.lit(-1).cast("bigint")
-    known = templates(spark, phrases_ | notices)
+    known = templates(spark, {"phrase": phrases_, "notice": notices, "text": license_texts()})
     known = known.unionByName(spark.createDataFrame([(-1,)], "gram bigint"), allowMissingColumns=True)
     limit_text_batches()
     grams = F.arrow_udf(_gram_hashes, "n_words bigint, grams array<bigint>, starts array<int>")
@@ -84,27 +113,47 @@ def license_notices(docs: DataFrame, phrases_: dict[str, str] = PHRASES, notices
     hits = found.select("*", F.posexplode(F.concat("found.grams", F.array(mark))).alias("at", "gram"))
     end = F.coalesce(F.get("found.starts", F.col("at") + GRAM), F.octet_length("text"))
     same = _words_between(F.col("text"), F.get("found.starts", F.col("at")), end) == F.col("gram_words")
-    hits = (hits.join(F.broadcast(known), "gram").where(F.col("template").isNull() | same)
-            .select("row_id", "doc_id", F.col("found.n_words").alias("n_words"), "template", "label", "grams",
+    hits = (hits.join(F.broadcast(known), "gram").where(F.col("gram_words").isNull() | same)
+            .select("row_id", "doc_id", F.col("found.n_words").alias("n_words"), "template", "kind", "label", "grams", "at",
                     (F.col("at") - F.col("place")).cast("bigint").alias("diagonal")))
 
     row = ["row_id", "doc_id", "n_words"]
-    votes = hits.groupBy(*row, "template", "label", "grams", "diagonal").agg(F.count("*").alias("votes"))
+    match = [*row, "template", "kind", "label", "grams"]
+    within = Window.partitionBy(*row, "template", "diagonal").orderBy("at")
+    hits = hits.withColumn("breaks", (F.col("at") - F.lag("at").over(within) > RUN_GAP).cast("int")).withColumn("run", F.sum("breaks").over(within))
+    votes = hits.groupBy(*match, "diagonal", F.coalesce("run", F.lit(0)).alias("run")).agg(
+        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+    # Phrases that are common in legal language meet a long text all over it, but seldom in a run.
+    votes = votes.where(F.col("kind").isNull() | (F.col("kind") != "text") | (F.col("votes") >= PASSAGE_RUN))
     along = Window.partitionBy(*row, "template").orderBy("diagonal")
     begins = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DIAGONAL_GAP, F.lit(True))
     spans = votes.withColumn("begins", begins.cast("int")).withColumn("span", F.sum("begins").over(along))
-    literal = (F.col("votes") == F.col("grams")) & F.col("template").isin(*phrases_)
-    spans = (spans.groupBy(*row, "template", "label", "grams", "span")
+    literal = (F.col("votes") == F.col("grams")) & (F.col("kind") == "phrase")
+    spans = (spans.groupBy(*match, "span")
              .agg(F.sum("votes").alias("votes"), F.count(F.when(literal, 1)).alias("places"),
                   F.min(F.when(literal, F.col("diagonal"))).alias("first_word"),
-                  F.max(F.when(literal, F.col("diagonal"))).alias("last_word")))
+                  F.max(F.when(literal, F.col("diagonal"))).alias("last_word"), F.min("first").alias("first"), F.max("last").alias("last")))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("grams"))
-    accepted = (F.col("places") > 0) | (~F.col("template").isin(*phrases_) & (share >= NOTICE_SHARE))
-    joined = lambda when: F.array_join(F.array_sort(F.collect_set(F.when(when, F.col("label")))), ",")
-    return spans.groupBy(*row).agg(
+    accepted = F.when(F.col("kind") == "notice", share >= NOTICE_SHARE).when(F.col("kind") == "text", F.col("votes") >= PASSAGE)
+    total = F.sum(F.when(accepted, F.col("votes"))).over(Window.partitionBy(*row, "template"))
+    spans = spans.withColumn("share", share).withColumn("total", total)
+    fit = F.struct("votes", "total", (F.col("share") == 1).alias("whole"))
+    found = spans.groupBy(*row).agg(
         F.sum("places").alias("n_base"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),
-        joined(F.col("places") > 0).alias("base_labels"), joined(accepted).alias("labels"),
-        F.coalesce(F.max(F.when(accepted, share)), F.lit(0.0)).alias("score")).drop("row_id")
+        F.array_sort(F.collect_set(F.when(F.col("places") > 0, F.col("label")))).alias("base"),
+        F.collect_list(F.when(accepted, F.struct("label", "first", "last", "share", fit.alias("fit")))).alias("found"))
+
+    def outdone(one: Column) -> Column:
+        """Whether another licence fits better where most of this match stands."""
+        common = lambda other: F.least(one["last"], other["last"]) - F.greatest(one["first"], other["first"]) + 1
+        return F.exists("found", lambda other: (other["label"] != one["label"]) & (other["fit"] > one["fit"])
+                        & (common(other) * 2 > one["last"] - one["first"] + 1))
+
+    best = found.withColumn("best", F.filter("found", lambda one: ~outdone(one)))
+    labels = F.array_sort(F.array_union("base", F.col("best.label")))
+    score = F.when(F.size("base") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("best.share"), F.lit(0.0)))
+    return best.select("doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),
+                       F.array_join(labels, ",").alias("labels"), score.alias("score"))
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
