@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.samples import bounded_sample
+from repopulse.llm.samples import bounded_sample_of_each
 from repopulse.llm.storage import limit_text_batches
 from repopulse.llm.words import text_bytes, text_slices
 
 BITS = 16
 MAX_CODE_BITS = 31
+#: Of each language, so that a rare one is learnt however large the table is.
 TRAINING_DOCUMENTS = 12_000
 #: Steepness of the loss in a classifier's mean margin per n-gram.
 SHARPNESS = 6.0
@@ -131,7 +132,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
-    model = fit_language(bounded_sample(docs.where(fold != 0).where("lang is not null"), "doc_id", TRAINING_DOCUMENTS))
+    labelled = docs.where(fold != 0).where("lang is not null").select("doc_id", "lang", "text")
+    model = fit_language(bounded_sample_of_each(labelled, "lang", "doc_id", TRAINING_DOCUMENTS))
     found = docs.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"),
                         language_of("text", model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
