@@ -52,7 +52,7 @@ def mix_sources(docs: DataFrame, carry: list[str], weights: tuple[int, ...] = WE
     """
     source = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     rows = stored(docs.select(F.struct(*carry).alias("doc"), source.alias("key"), "doc_id", word_count().alias("size"),
-                              F.xxhash64(F.lit(seed), "doc_id").alias("order")), "sizes")
+                              F.xxhash64(F.lit(seed), "doc_id", "text").alias("order")), "sizes")
     totals = rows.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     placed = global_position(totals, [F.col("key") == "", F.col("key")])
     weight = F.element_at(F.array(*map(F.lit, weights)), ((F.col("position") - 1) % len(weights) + 1).cast("int"))

@@ -211,7 +211,7 @@ def best_fit(lengths: list[int], capacity: int = WINDOW) -> tuple[list[int], lis
 def pack(pieces: DataFrame, capacity: int = WINDOW, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add sequence_id and offset to a fixed frame of (doc_id, start, length, ...) pieces.
 
-    Pieces are dealt by hash into groups of about ``group_pieces``, each packed by itself.
+    Pieces are dealt by a hash of all columns into groups of about ``group_pieces``, each packed by itself.
     """
     groups = max(1, -(-pieces.count() // group_pieces))
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
@@ -224,7 +224,7 @@ def pack(pieces: DataFrame, capacity: int = WINDOW, group_pieces: int = GROUP_PI
         return (table.drop_columns("group").append_column("sequence_id", pa.array([first + s for s in sequences], pa.int64()))
                 .append_column("offset", pa.array(offsets, pa.int64())))
 
-    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
+    group = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups))
     return pieces.withColumn("group", group).groupBy("group").applyInArrow(place, schema)
 
 
