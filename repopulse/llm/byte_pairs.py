@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from codecs import getincrementaldecoder
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,9 +29,9 @@ from repopulse.llm.storage import limit_text_batches
 #: How a text is cut into the parts that are encoded one by one.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"""
 #: States and parts that a Python worker keeps, roughly a kilobyte and 200 bytes each.
-KNOWN_STATES, KNOWN_PARTS = 80_000, 300_000
-#: Tokens that are decoded at once.
-DECODED_TOKENS = 100_000
+KNOWN_STATES, KNOWN_PARTS = 200_000, 600_000
+#: Characters that are cut into parts, and tokens that are decoded, at once.
+PORTION, DECODED_TOKENS = 1_000_000, 100_000
 _NEVER = 1 << 40
 _END, _WAYS = -1, -2
 
@@ -131,11 +132,14 @@ class TokenTransducer:
             emitted, state = state.get(byte) or self._step(state, byte)
             if emitted:
                 out += emitted
-        return out + next(list(tokens[1:]) for tokens, begun in state[_WAYS] if not begun)
+        for tokens, begun in state[_WAYS]:
+            if not begun:
+                out += tokens[1:]
+        return out
 
 
 class PartTokens(dict):
-    """Ids, as little-endian 32-bit numbers, of the parts of texts seen so far."""
+    """Ids, as the bytes of 32-bit numbers, of the parts of texts seen so far."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._transducer = TokenTransducer(ranks)
@@ -143,7 +147,7 @@ class PartTokens(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= KNOWN_PARTS:
             self.clear()
-        self[part] = ids = np.array(self._transducer.encode(part.encode()), "<u4").tobytes()
+        self[part] = ids = array("i", self._transducer.encode(part.encode())).tobytes()
         return ids
 
 
@@ -171,12 +175,28 @@ def part_pattern() -> regex.Pattern:
 
     def kind(name: str) -> str:
         library = tiktoken.Encoding(name, pat_str=rf"\p{{{name}}}+", mergeable_ranks=single, special_tokens={})
-        newer = sorted({*regex.findall(rf"\p{{{name}}}", every)} - {*bytes(library.encode_ordinary(every)).decode()})
-        return rf"[\p{{{name}}}--[{''.join(newer)}]]" if newer else rf"\p{{{name}}}"
+        known = regex.sub(rf"\P{{{name}}}", "", every)
+        newer = sorted({*map(ord, known)} - {*map(ord, bytes(library.encode_ordinary(every)).decode())})
+        ends = [(a, b) for a, b in zip([-2, *newer], [*newer, -2]) if b - a != 1]
+        ranges = "".join(f"{chr(a)}-{chr(b)}" for (_, a), (b, _) in zip(ends, ends[1:]))
+        return rf"[\p{{{name}}}--[{ranges}]]" if newer else rf"\p{{{name}}}"
 
     return regex.compile(PARTS.replace("{L}", kind("L")).replace("{N}", kind("N")), regex.V1)
 
 
+def _portions(text: str) -> Iterator[str]:
+    """A long text cut before single spaces, where a part always begins."""
+    start = 0
+    while 0 < (cut := text.find(" ", start + PORTION)):
+        while 0 < cut and text[cut - 1].isspace():
+            cut = text.find(" ", cut + 1)
+        if cut < 0:
+            break
+        yield text[start:cut]
+        start = cut
+    yield text[start:]
+
+
 #: Python workers serve many tasks, and the parts they know stay useful.
 known_parts = lru_cache(maxsize=1)(lambda path: PartTokens(read_ranks(path)))
 known_bytes = lru_cache(maxsize=1)(lambda path: TokenBytes({rank: token for token, rank in read_ranks(path).items()}))
@@ -192,9 +212,9 @@ def token_ids(text: Column | str, rank_file: str) -> Column:
 
         ids, parts = known_parts(rank_file), part_pattern()
         for texts in batches:
-            found = [b"".join(ids[part[0]] for part in parts.finditer(text.as_py() or "")) for text in texts]
+            found = [b"".join(b"".join(map(ids.__getitem__, parts.findall(portion))) for portion in _portions(text.as_py() or "")) for text in texts]
             ends = np.cumsum([0, *map(len, found)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     return encode(text)
 
@@ -208,7 +228,7 @@ def decoded_text(ids: Column | str, rank_file: str) -> Column:
 
     def text_of(tokens: pa.Array, known: TokenBytes) -> str:
         decoder = getincrementaldecoder("utf-8")("replace")
-        parts = [decoder.decode(b"".join(map(known.__getitem__, tokens.slice(at, DECODED_TOKENS).to_pylist())))
+        parts = [decoder.decode(b"".join(map(known.__getitem__, tokens.slice(at, DECODED_TOKENS).to_numpy().tolist())))
                  for at in range(0, len(tokens), DECODED_TOKENS)]
         return "".join(parts) + decoder.decode(b"", final=True)
 

@@ -25,7 +25,7 @@ LONGEST = 4
 #: Occurrences that a phrase needs, how much of them may lie in one longer phrase, and phrases reported per language.
 LEAST, INSIDE_PERCENT, TOP = 30, 80, 2_000
 #: Text that is counted together, and phrases that a bucket is meant for.
-SLICE_BYTES, BUCKET_PHRASES = 6 << 20, 2_000_000
+SLICE_BYTES, BUCKET_PHRASES = 12 << 20, 2_000_000
 #: Groups in which words are numbered.
 NUMBERED = 256
 _PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
@@ -90,7 +90,7 @@ def phrase_counts(slices: DataFrame, words: DataFrame, least: int) -> DataFrame:
             left = a << np.uint64(bits) | b
             found.append((left, np.broadcast_to(c << np.uint64(bits) | d, left.shape)))
         left, right = permute(*map(np.concatenate, zip(*found)), width)
-        return summed(left, right, np.ones(len(left), np.int64))
+        return summed(left, right, np.ones(len(left), np.int64), width)
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,14 +105,14 @@ def phrase_counts(slices: DataFrame, words: DataFrame, least: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"bucket": present, "filter": pa.array([packed(p, width, bucket_bits) for p in parts], pa.binary())})
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, size = merged([]), [], 0
+        total, waiting, size = merged([], width), [], 0
         for batch in batches:
             for raw in batch.column("filter"):
                 waiting.append(unpacked(raw.as_py(), key[0].as_py(), width, bucket_bits))
                 size += len(waiting[-1].left)
                 if size > len(total.left) + BUCKET_PHRASES // 2:
-                    total, waiting, size = merged([total, *waiting]), [], 0
-        total = merged([total, *waiting])
+                    total, waiting, size = merged([total, *waiting], width), [], 0
+        total = merged([total, *waiting], width)
         often = total.count >= least
         halves = restore(total.left[often], total.right[often], width)
         ids = np.stack([part for half in halves for part in (half >> np.uint64(bits), half & np.uint64((1 << bits) - 1))], axis=1).astype(np.int64)

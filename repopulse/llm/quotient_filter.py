@@ -1,6 +1,6 @@
 """Counting quotient filters over word-number phrases, without loss.
 
-A phrase of up to four numbered words is two halves of ``width`` bits each.  The halves are
+A phrase of up to four numbered words is two halves of ``width`` bits each, 62 at most.  The halves are
 permuted, which scatters phrases evenly and can be undone.  The leading bits of the result name
 the bucket, the next ones the quotient, and the rest is the remainder, of which nothing is cut
 off.  Sorted filters of one bucket merge into one.
@@ -42,16 +42,22 @@ class Counts(NamedTuple):
     count: np.ndarray
 
 
-def summed(left: np.ndarray, right: np.ndarray, count: np.ndarray) -> Counts:
+def summed(left: np.ndarray, right: np.ndarray, count: np.ndarray, width: int) -> Counts:
     """Order phrases and add up the counts of equal ones."""
-    order = np.lexsort((right, left))
+    more = max(0, 2 * width - 64)
+    leading = left << np.uint64(width - more) | right >> np.uint64(more)
+    order = np.argsort(leading)
+    leading, ranked = leading[order], right[order]
+    if ((leading[1:] == leading[:-1]) & (ranked[1:] != ranked[:-1])).any():
+        # Phrases that differ only beyond the leading 64 bits are as good as unheard of.
+        order = np.lexsort((right, left))
     left, right = left[order], right[order]
     new = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))[:len(left)])
     return Counts(left[new], right[new], np.add.reduceat(count[order], new) if len(new) else count)
 
 
-def merged(filters: list[Counts]) -> Counts:
-    return summed(*map(np.concatenate, zip(*filters))) if filters else Counts(*(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64)))
+def merged(filters: list[Counts], width: int) -> Counts:
+    return summed(*map(np.concatenate, zip(*filters)), width) if filters else Counts(*(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64)))
 
 
 def _narrow(values: np.ndarray, size: int) -> bytes:

@@ -52,16 +52,16 @@ def test_no_documents(spark):
 
 def test_filters_keep_every_phrase_and_count():
     rng = np.random.default_rng(1)
-    for width, bucket_bits in ((2, 0), (2, 2), (9, 3), (36, 8), (64, 10)):
+    for width, bucket_bits in ((2, 0), (2, 2), (9, 3), (36, 8), (62, 10)):
         halves = [rng.integers(0, 2**min(width, 12), 5_000).astype(np.uint64) << np.uint64(max(0, width - 12)) for _ in range(2)]
         counts = rng.integers(1, 400, 5_000)
         scattered = permute(*halves, width)
         assert all((a == b).all() for a, b in zip(restore(*scattered, width), halves))
-        whole, read = summed(*scattered, counts), []
+        whole, read = summed(*scattered, counts, width), []
         for part in (slice(0, 2_000), slice(2_000, None)):
-            each = summed(*(side[part] for side in scattered), counts[part])
+            each = summed(*(side[part] for side in scattered), counts[part], width)
             bucket = each.left >> np.uint64(width - bucket_bits) if bucket_bits else np.zeros(len(each.left), np.uint64)
             for b in np.unique(bucket):
                 raw = packed(type(each)(*(column[bucket == b] for column in each)), width, bucket_bits)
                 read.append(unpacked(raw, int(b), width, bucket_bits))
-        assert all((a == b).all() for a, b in zip(merged(read), whole))
+        assert all((a == b).all() for a, b in zip(merged(read, width), whole))
