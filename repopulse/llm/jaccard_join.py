@@ -32,7 +32,7 @@ COMMON, ALL = 75, 100
 #: Shingles that meet in one task, on average; about 20 bytes each.
 BUCKET_SHINGLES = 1_000_000
 #: Shingles that a task gathers before it deals them to their buckets.
-DEALT_SHINGLES = 500_000
+DEALT_SHINGLES = 100_000
 #: At most about this many sets, and shingles, on either side are compared in one step.
 BLOCK_SETS, BLOCK_SHINGLES = 1_024, 1_000_000
 #: Shingles that are counted together when blocks are compared.
@@ -70,10 +70,10 @@ def _dealt(postings: np.ndarray, key: np.ndarray, buckets: int) -> pa.RecordBatc
     bucket = ((key.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     order = np.argsort(bucket, kind="stable")
     present, starts = np.unique(bucket[order], return_index=True)
-    raw, size = memoryview(postings[order].tobytes()), postings.itemsize
-    ends = [*starts[1:].tolist(), len(order)]
+    postings, ends = postings[order], [*starts[1:].tolist(), len(order)]
+    raw = [postings[a:b].tobytes() for a, b in zip(starts.tolist(), ends)]
     return pa.RecordBatch.from_pydict({"bucket": pa.array(present.astype(np.int64)),
-                                       "postings": pa.array([raw[a * size:b * size] for a, b in zip(starts.tolist(), ends)], pa.binary())})
+                                       "postings": pa.array(raw, pa.binary())})
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -292,7 +292,7 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     grouped = stored(_grouped(docs)[0].where("group is not null").select("group", order.alias("row")), "groups")
     first = grouped.groupBy("group").agg(F.min("row").alias("first"))
     dropped = grouped.join(first, "group").where("row <> first").select(F.col("row.doc_id").alias("gone"), F.col("row.text_hash").alias("gone_text"))
-    return docs.join(dropped, (F.xxhash64(docs["text"]) == F.col("gone_text")) & docs["doc_id"].eqNullSafe(F.col("gone")), "left_anti")
+    return docs.join(dropped, (F.xxhash64(docs["text"]) == dropped["gone_text"]) & docs["doc_id"].eqNullSafe(dropped["gone"]), "left_anti")
 
 
 def document_similarity(spark: SparkSession, base_dir: str) -> DataFrame:

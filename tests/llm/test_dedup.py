@@ -143,3 +143,10 @@ def test_near_vectors_match_all_pairs(spark, copies):
     assert all((by_id[i].n_links, by_id[i].component_id, by_id[i].kept) == (0, i, True) for i, _, _ in odd)
     right = sum((by_id[i].n_links, by_id[i].component_id) == (counts[i], expected[i]) for i in unit)
     assert links and right >= 0.98 * len(unit)
+
+
+def test_near_copies_go_from_documents_with_columns_of_any_name(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, text, 1, "a"), (2, text + " end", 2, "b"), (3, "other words", 3, "c")],
+                                 "doc_id long, text string, gone long, gone_text string")
+    assert sorted(r.doc_id for r in without_near_copies(docs).collect()) == [1, 3]
