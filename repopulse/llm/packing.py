@@ -90,9 +90,15 @@ class WordTokens:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode all words in one call, with a token of its own between them."""
-        ids = self._encoding.encode_to_numpy(self._between.join(words), allowed_special="all")
+        # A word that has the string of that token in it is encoded by itself.
+        alone = {i: self._encoding.encode(word, allowed_special=set(self._special), disallowed_special=())
+                 for i, word in enumerate(words) if self._between in word}
+        ids = self._encoding.encode_to_numpy(self._between.join("" if i in alone else word for i, word in enumerate(words)), allowed_special="all")
         ends = np.append(np.flatnonzero(ids == self._cut_id), len(ids))
         starts = np.append(0, ends[:-1] + 1)
+        for i, own in alone.items():
+            starts[i], ends[i] = len(ids), len(ids) + len(own)
+            ids = np.append(ids, np.array(own, ids.dtype))
         spans = np.stack([starts + len(self._ids), ends - starts], axis=1)
         self._ids = np.concatenate([self._ids, ids])
         self._hashes = np.concatenate([self._hashes, hashes])

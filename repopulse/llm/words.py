@@ -3,13 +3,15 @@
 A word is a run of bytes of one class of the UTF-8 text (every byte of a non-ASCII
 character belongs to words in both alphabets below).  Its hash is a polynomial in its
 bytes modulo 2**64, so one running sum over a buffer gives the hash of every word in it,
-and a word costs no Python object.  Texts are handled in slices of half a megabyte; memory
+and a word costs no Python object.  Such polynomials are the same for some pairs of words of
+a thousand letters and more, whatever the base, so long words get a digest instead.  Texts are handled in slices of half a megabyte; memory
 follows the slice, or the single longest text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
 _CHUNK = 1 << 16
+_LONG_WORD = 500
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -131,6 +134,8 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, value: np
         s = start[at:stop] - base
         out[at:stop] = (total[end[at:stop] - base] - total[s]) * _powers(_INVERSE, n)[s]
         at = stop
+    for i in np.flatnonzero(end - start >= _LONG_WORD).tolist():
+        out[i] = int.from_bytes(blake2b(value[data[start[i]:end[i]]].tobytes(), digest_size=8).digest(), "little")
     return mix(out)
 
 
