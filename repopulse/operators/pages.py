@@ -18,9 +18,37 @@ from repopulse.sources.tables import Tables
 # Elements that must be closed; a paragraph, list item or table cell may be left open.
 _CLOSED = "html|body|head|div|span|a|ul|ol|table|section|main|nav|article|header|footer|form|button|h[1-6]|strong|em|b|i"
 _UNSEEN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
+# What stands in a tag after its name; a quoted value may hold any character.
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 _INTEGER = r"^-?[0-9]+$"
 
 
+def _visible(payloads: DataFrame) -> DataFrame:
+    """Payloads whose pages have neither comments nor scripts nor styles."""
+    return payloads.withColumn("body", F.regexp_replace("body", _UNSEEN, ""))
+
+
+def _elements(name: str) -> Column:
+    """Every opening tag of a name with all that follows up to the next closing one."""
+    return F.regexp_extract_all("body", F.lit(rf"(?is)<{name}(?=[\s>]){_ATTRIBUTES}>.*?(?=</{name}\s*>|$)"), 0)
+
+
+def _content(element: Column) -> Column:
+    """What follows an element's opening tag."""
+    return F.regexp_replace(element, rf"^<{_ATTRIBUTES}>", "")
+
+
+def _attribute(element: Column, name: str) -> Column:
+    """Value of an attribute of an element's opening tag, quoted or not; NULL where it has none."""
+    before = r"""^<(?:[^>"']|"[^"]*"|'[^']*')*?"""
+    pattern = rf"""(?is){before}\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+    return F.when(element.rlike(pattern), F.concat(*[F.regexp_extract(element, pattern, i) for i in (1, 2, 3)]))
+
+
+def _has_class(element: Column, name: str) -> Column:
+    return F.coalesce(_attribute(element, "class").rlike(rf"(^|\s){name}(\s|$)"), F.lit(False))
+
+
 def latest_payloads(payloads: DataFrame, sources: list[str], **fields: Column) -> DataFrame:
     """``fields`` of the latest fetch per (source, key) of the given sources.
 
@@ -34,15 +62,14 @@ def latest_payloads(payloads: DataFrame, sources: list[str], **fields: Column) -
             .select("source", "key", *[f"_p.{name}" for name in fields]))
 
 
-def complete_html(body: Column | str = "body") -> Column:
+def complete_html() -> Column:
     """Whether a page was received whole: it ends outside a tag and closes what it opens.
 
-    A doctype, comments and several top-level elements are all right.
+    A doctype and several top-level elements are all right.
     """
-    seen = F.regexp_replace(F.col(body) if isinstance(body, str) else body, _UNSEEN, "")
-    opened = F.regexp_count(seen, F.lit(rf"(?i)<({_CLOSED})(\s[^>]*)?>"))
-    closed = F.regexp_count(seen, F.lit(rf"(?i)</({_CLOSED})\s*>"))
-    return seen.rlike(r"(?s)<[A-Za-z].*>\s*$") & (opened == closed)
+    opened = F.regexp_count("body", F.lit(rf"(?i)<({_CLOSED})(?=[\s>]){_ATTRIBUTES}>"))
+    closed = F.regexp_count("body", F.lit(rf"(?i)</({_CLOSED})\s*>"))
+    return F.col("body").rlike(r"(?s)<[A-Za-z].*>\s*$") & (opened == closed)
 
 
 def _first_int(text: Column) -> Column:
@@ -53,14 +80,13 @@ def _first_int(text: Column) -> Column:
 
 def _anchor_count(word: str) -> Column:
     """First integer of the first anchor whose tag-stripped text contains ``word``."""
-    inner = F.regexp_extract_all(F.col("body"), F.lit(r"(?s)<a\b[^>]*>(.*?)</a>"), 1)
-    texts = F.transform(inner, lambda x: F.regexp_replace(x, r"<[^>]*>", ""))
+    texts = F.transform(_elements("a"), lambda x: F.regexp_replace(x, rf"<{_ATTRIBUTES}>", ""))
     hit = F.get(F.filter(texts, lambda x: x.contains(word)), 0)
     return F.when(complete_html(), _first_int(hit))
 
 
 def extract_issue_pr_counts(payloads: DataFrame) -> DataFrame:
-    pages = latest_payloads(payloads, ["issues_page", "pulls_page"], open=_anchor_count("Open"), closed=_anchor_count("Closed"))
+    pages = latest_payloads(_visible(payloads), ["issues_page", "pulls_page"], open=_anchor_count("Open"), closed=_anchor_count("Closed"))
     issues = F.col("source") == "issues_page"
     return pages.groupBy(F.col("key").alias("full_name")).agg(
         F.max(F.when(issues, F.col("open"))).alias("open_issues_count"),
@@ -70,13 +96,8 @@ def extract_issue_pr_counts(payloads: DataFrame) -> DataFrame:
 
 
 def extract_docs_link(payloads: DataFrame) -> DataFrame:
-    tags = F.regexp_extract_all(F.col("body"), F.lit(r"<a\b[^>]*>"), 0)
-    wanted = F.filter(tags, lambda t: t.rlike(r"\sclass\s*=\s*\"([^\"]*\s)?text-bold(\s[^\"]*)?\"")
-                      & t.rlike(r"\srole\s*=\s*\"link\"") & t.rlike(r"\starget\s*=\s*\"_blank\""))
-    first = F.get(wanted, 0)
-    href = F.regexp_extract(first, r"\shref\s*=\s*\"([^\"]*)\"", 1)
-    found = F.when(first.isNotNull() & first.rlike(r"\shref\s*=\s*\""), href)
-    return latest_payloads(payloads, ["about_page"], docs_url=found).select("key", "docs_url")
+    wanted = F.filter(_elements("a"), lambda a: _has_class(a, "text-bold") & (_attribute(a, "role") == "link") & (_attribute(a, "target") == "_blank"))
+    return latest_payloads(_visible(payloads), ["about_page"], docs_url=_attribute(F.get(wanted, 0), "href")).select("key", "docs_url")
 
 
 def _suffixed_number(text: Column) -> Column:
@@ -93,11 +114,8 @@ def _suffixed_number(text: Column) -> Column:
 def extract_page_downloads(payloads: DataFrame) -> DataFrame:
     """Total downloads from NuGet, Haxelib, Hackage and Sublime HTML pages."""
     src = F.col("source")
-    nuget_text = F.regexp_extract(
-        F.col("body"), r"<span\b[^>]*class\s*=\s*\"([^\"]*\s)?download-info-content(\s[^\"]*)?\"[^>]*>([^<]*)</span>", 3)
-    nuget_found = F.col("body").rlike(
-        r"<span\b[^>]*class\s*=\s*\"([^\"]*\s)?download-info-content(\s[^\"]*)?\"[^>]*>([^<]*)</span>")
-    cells = F.regexp_extract_all(F.col("body"), F.lit(r"(?s)<td\b[^>]*>(.*?)</td>"), 1)
+    with_class = lambda name: F.get(F.filter(_elements("span"), lambda span: _has_class(span, name)), 0)
+    cells = F.transform(_elements("td"), _content)
     digit_cells = F.filter(cells, lambda c: c.rlike(r"^[0-9]+$"))
     haxelib = F.when(F.size(digit_cells) > 0,
                      F.aggregate(digit_cells, F.lit(0).cast("bigint"), lambda acc, c: F.try_add(acc, c.try_cast("bigint"))))
@@ -105,14 +123,13 @@ def extract_page_downloads(payloads: DataFrame) -> DataFrame:
     last_total = F.get(total_cells, F.size(total_cells) - 1)
     hackage_digits = F.regexp_extract(last_total, r"([0-9][0-9,]*) total", 1)
     hackage = F.regexp_replace(hackage_digits, ",", "").try_cast("bigint")
-    installs = F.regexp_extract(F.col("body"), r"<span\b[^>]*class\s*=\s*\"installs\"[^>]*>", 0)
-    title = F.regexp_replace(F.regexp_extract(installs, r"\stitle\s*=\s*\"([^\"]*)\"", 1), ",", "")
+    title = F.regexp_replace(_attribute(with_class("installs"), "title"), ",", "")
     sublime = F.when(title.rlike(r"^[0-9]+$"), title.try_cast("bigint"))
-    value = (F.when(src == "nuget", F.when(nuget_found, _suffixed_number(nuget_text)))
+    value = (F.when(src == "nuget", _suffixed_number(_content(with_class("download-info-content"))))
              .when(src == "haxelib", haxelib)
              .when(src == "hackage", hackage)
              .when(src == "sublime", sublime))
-    return latest_payloads(payloads, ["nuget", "haxelib", "hackage", "sublime"], total_downloads=F.when(complete_html(), value))
+    return latest_payloads(_visible(payloads), ["nuget", "haxelib", "hackage", "sublime"], total_downloads=F.when(complete_html(), value))
 
 
 def _json_int(text: Column) -> Column:

@@ -24,6 +24,10 @@ def payload(spark, source, *bodies, key="k"):
     (f"<html><div>{LINKS}</div>", (None, None)),
     (f"<div>{LINKS}</div><di", (None, None)),
     ("<div><a>99999999999999999999 Open</a></div>", (None, None)),
+    ("<div><!-- <a>9 Open</a> --><a>5 Open</a></div>", (5, None)),
+    ("<div><script>'<a>9 Open</a>'</script><a>5 Open</a></div>", (5, None)),
+    ("<DIV><A HREF='x'>5 Open</A><a><b title='8>7'>6</b> Closed</a></DIV>", (5, 6)),
+    ('<div><a title="a>b 7">5 Open</a></div>', (5, None)),
 ])
 def test_issue_counts(spark, body, expected):
     row = extract_issue_pr_counts(payload(spark, "issues_page", body)).first()
@@ -35,7 +39,20 @@ def test_latest_fetch_holds(spark):
     assert extract_docs_link(payload(spark, "about_page", None, f"<div>{DOCS}<p>cut he")).first().docs_url == "https://d.example"
 
 
+@pytest.mark.parametrize("body, expected", [
+    (f"<!-- {DOCS} --><a class='text-bold' role='link' target='_blank' href='/a\"b'>x</a>", '/a"b'),
+    ("<A Class=text-bold Role=link Target=_blank Href=/plain>x</A>", "/plain"),
+    ("<a title=\" href='no'\" class='text-bold' role='link' target='_blank'>x</a>", None),
+    ("<a class='text-bolder' role='link' target='_blank' href='/a'>x</a>", None),
+])
+def test_docs_links(spark, body, expected):
+    assert extract_docs_link(payload(spark, "about_page", body)).first().docs_url == expected
+
+
 @pytest.mark.parametrize("source, body, expected", [
+    ("nuget", "<div><!-- <span class='download-info-content'>9</span> --><SPAN title='>' class='a download-info-content'>1.5K</SPAN></div>", 1500),
+    ("haxelib", "<table><!-- <td>5</td> --><TD title='>'>12</TD><td>x 1</td></table>", 12),
+    ("sublime", "<div><span title='1,200' class='installs'>x</span></div>", 1200),
     ("hackage", "<table><tr><td>1,360 total (7 in the last 30 days)</td></tr></table>", 1360),
     ("haxelib", "<table><td>12</td><td>30</td></table>", 42),
     ("sublime", '<div><span class="installs" title="99999999999999999999">x</span></div>', None),
