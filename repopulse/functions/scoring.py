@@ -65,3 +65,9 @@ def trim_ws(c: Column | str) -> Column:
 def match_key(c: Column | str) -> Column:
     """Search-term matching key: surrounding white space removed, lower-cased."""
     return F.lower(trim_ws(c))
+
+
+def clean_count(c: Column | str) -> Column:
+    """A count collected as text, such as ``'11,000'``, as a bigint; 0 where it is missing or no number."""
+    digits = F.regexp_replace(trim_ws(c), ",", "")
+    return F.coalesce(F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("bigint")), F.lit(0).cast("bigint"))
