@@ -11,10 +11,11 @@ worked out when a text first leads to them.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from array import array
 from codecs import getincrementaldecoder
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -164,24 +165,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def _ranges(characters: list[int]) -> str:
+    """Ordered characters as ranges of a pattern's set."""
+    ends = [(a, b) for a, b in zip([-2, *characters], [*characters, -2]) if b - a != 1]
+    return "".join(f"{chr(a)}-{chr(b)}" for (_, a), (b, _) in zip(ends, ends[1:]))
+
+
 @lru_cache(maxsize=1)
-def part_pattern() -> regex.Pattern:
-    """The pattern of parts, with letters and numbers as the tiktoken library knows them.
+def part_finder() -> Callable[[str], list[str]]:
+    """What cuts a text into parts, with letters and numbers as the tiktoken library knows them.
 
     Newer Unicode versions, which ``regex`` may follow, count further characters among them.
+    Sets without those are slow, so they are left to the texts that have such characters.
     """
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     single = {bytes((b,)): b for b in range(256)}
-
-    def kind(name: str) -> str:
+    usual, exact, newer = PARTS, PARTS, set()
+    for name in ("L", "N"):
         library = tiktoken.Encoding(name, pat_str=rf"\p{{{name}}}+", mergeable_ranks=single, special_tokens={})
-        known = regex.sub(rf"\P{{{name}}}", "", every)
-        newer = sorted({*map(ord, known)} - {*map(ord, bytes(library.encode_ordinary(every)).decode())})
-        ends = [(a, b) for a, b in zip([-2, *newer], [*newer, -2]) if b - a != 1]
-        ranges = "".join(f"{chr(a)}-{chr(b)}" for (_, a), (b, _) in zip(ends, ends[1:]))
-        return rf"[\p{{{name}}}--[{ranges}]]" if newer else rf"\p{{{name}}}"
-
-    return regex.compile(PARTS.replace("{L}", kind("L")).replace("{N}", kind("N")), regex.V1)
+        more = {*regex.sub(rf"\P{{{name}}}", "", every)} - {*bytes(library.encode_ordinary(every)).decode()}
+        usual = usual.replace(f"{{{name}}}", rf"\p{{{name}}}")
+        exact = exact.replace(f"{{{name}}}", rf"[\p{{{name}}}--[{_ranges(sorted(map(ord, more)))}]]" if more else rf"\p{{{name}}}")
+        newer |= more
+    usual, exact = regex.compile(usual), regex.compile(exact, regex.V1)
+    return lambda text: (usual if newer.isdisjoint(text) else exact).findall(text)
 
 
 def _portions(text: str) -> Iterator[str]:
@@ -210,9 +217,14 @@ def token_ids(text: Column | str, rank_file: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from repopulse.llm.byte_pairs import known_parts
 
-        ids, parts = known_parts(rank_file), part_pattern()
+        ids, parts = known_parts(rank_file), part_finder()
         for texts in batches:
-            found = [b"".join(b"".join(map(ids.__getitem__, parts.findall(portion))) for portion in _portions(text.as_py() or "")) for text in texts]
+            # States are very many small objects without cycles, which take long to search for some.
+            gc.disable()
+            try:
+                found = [b"".join(b"".join(map(ids.__getitem__, parts(portion))) for portion in _portions(text.as_py() or "")) for text in texts]
+            finally:
+                gc.enable()
             ends = np.cumsum([0, *map(len, found)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
