@@ -15,12 +15,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.llm.storage import limit_text_batches
-from repopulse.llm.words import ALPHANUMERIC, find_words, hash_words, phrase_hashes, phrases, text_slices
-
+from repopulse.llm.words import ALPHANUMERIC, find_words, phrases, text_slices
 
 GRAM = 3
 #: Phrases that settle a label wherever their words stand consecutively.
@@ -51,19 +51,38 @@ DIAGONAL_GAP = 4
 #: Phrases of a licence text that make a passage, how many of them must at least stand in one run
 #: on a diagonal, and how many words apart phrases of a run may begin.
 PASSAGE, PASSAGE_RUN, RUN_GAP = 30, 5, 5
+#: Words of a text that are handled together.
+BLOCK_WORDS = 1_024
+
 
+def _phrase_blocks(texts: pa.Array) -> pa.Array:
+    """Number of words of every text, and its phrases in blocks.
 
-def _gram_hashes(texts: pa.Array) -> pa.Array:
-    """Number of words, hash of each three-word phrase and byte offset of each word of every text."""
+    A block holds the hashes of its phrases, the number of its first word, its words in lower
+    case with a space after each, and where each of them starts.  So a phrase can be read
+    without touching the rest of a long text.  A text without phrases has one block.
+    """
     out = []
     for part in text_slices(texts):
-        words = find_words(part, ALPHANUMERIC)
+        words = find_words(pc.ascii_lower(part), ALPHANUMERIC)
         hashes, at = phrases(words, tuple(range(1, GRAM)))
-        grams = np.searchsorted(at, words.first)
-        starts = (words.start - words.offsets[words.row]).astype(np.int32)
-        out.append(pa.StructArray.from_arrays(
-            [pa.array(np.diff(words.first)), pa.ListArray.from_arrays(pa.array(grams, pa.int32()), pa.array(hashes.view(np.int64))),
-             pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(starts))], ["n_words", "grams", "starts"]))
+        spaced = np.insert(words.data, words.end, ord(" "))[np.insert(ALPHANUMERIC.word[words.data], words.end, True)]
+        starts = np.append(0, np.cumsum(words.end - words.start + 1))
+        n_words = np.diff(words.first)
+        blocks = np.maximum(1, -(-n_words // BLOCK_WORDS))
+        until = np.append(0, np.cumsum(blocks))
+        number = np.arange(until[-1]) - np.repeat(until[:-1], blocks)
+        first = np.repeat(words.first[:-1], blocks) + number * BLOCK_WORDS
+        last = np.minimum(first + BLOCK_WORDS + GRAM - 1, np.repeat(words.first[1:], blocks))
+        ranges = list(zip(first.tolist(), last.tolist()))
+        block = pa.StructArray.from_arrays(
+            [pa.array(number * BLOCK_WORDS), pa.array([spaced[starts[i]:starts[j]].tobytes() for i, j in ranges], pa.binary()),
+             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(last - first + 1)), pa.int32()),
+                                      pa.array(np.concatenate([starts[i:j + 1] - starts[i] for i, j in ranges]), pa.int32())),
+             pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(at, first), len(at)), pa.int32()), pa.array(hashes.view(np.int64)))],
+            ["first", "words", "starts", "grams"])
+        out.append(pa.StructArray.from_arrays([pa.array(n_words), pa.ListArray.from_arrays(pa.array(until, pa.int32()), block)],
+                                              ["n_words", "blocks"]))
     return pa.concat_arrays(out)
 
 
@@ -73,25 +92,18 @@ def license_texts() -> dict[str, str]:
 
 
 def templates(spark: SparkSession, kinds: dict[str, dict[str, str]]) -> DataFrame:
-    """(template, kind, label, gram, gram_words, place, grams) for every phrase of every template.
-
-    Whole texts have no gram_words: a passage is long enough to be sure of without comparing words.
-    """
+    """(template, kind, label, gram, gram_words, place, grams) for every phrase of every template."""
     rows, template = [], 0
     for kind, texts in kinds.items():
         for text, label in texts.items():
-            words, template = text.split(), template + 1
-            hashes = phrase_hashes(hash_words(text, ALPHANUMERIC), tuple(range(1, GRAM))).view(np.int64).tolist()
-            rows += [(template, kind, label, h, None if kind == "text" else " ".join(words[i:i + GRAM]), i, len(hashes))
-                     for i, h in enumerate(hashes)]
-    return spark.createDataFrame(rows, "template int, kind string, label string, gram bigint, gram_words string, place int, grams int")
-
-
-def _words_between(text: Column, start: Column, end: Column) -> Column:
-    """The words of a byte range, in lower case and with single spaces."""
-    part = F.substring(text.cast("binary"), start + 1, end - start).cast("string")
-    ascii_lower = F.translate(part, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.trim(F.regexp_replace(ascii_lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+            template += 1
+            found = _phrase_blocks(pa.array([text]))[0].as_py()
+            grams = max(0, found["n_words"] - GRAM + 1)
+            for block in found["blocks"]:
+                starts = block["starts"]
+                rows += [(template, kind, label, gram, block["words"][starts[i]:starts[i + GRAM]], block["first"] + i, grams)
+                         for i, gram in enumerate(block["grams"])]
+    return spark.createDataFrame(rows, "template int, kind string, label string, gram bigint, gram_words binary, place int, grams int")
 
 
 def license_notices(docs: DataFrame, phrases_: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -107,15 +119,15 @@ def license_notices(docs: DataFrame, phrases_: dict[str, str] = PHRASES, notices
     known = templates(spark, {"phrase": phrases_, "notice": notices, "text": license_texts()})
     known = known.unionByName(spark.createDataFrame([(-1,)], "gram bigint"), allowMissingColumns=True)
     limit_text_batches()
-    grams = F.arrow_udf(_gram_hashes, "n_words bigint, grams array<bigint>, starts array<int>")
-    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), F.coalesce("text", F.lit("")).alias("text"),
-                        grams("text").alias("found"))
-    hits = found.select("*", F.posexplode(F.concat("found.grams", F.array(mark))).alias("at", "gram"))
-    end = F.coalesce(F.get("found.starts", F.col("at") + GRAM), F.octet_length("text"))
-    same = _words_between(F.col("text"), F.get("found.starts", F.col("at")), end) == F.col("gram_words")
+    blocks = F.arrow_udf(_phrase_blocks, "n_words bigint, blocks array<struct<first: bigint, words: binary, starts: array<int>, grams: array<bigint>>>")
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), blocks("text").alias("found"))
+    found = found.select("row_id", "doc_id", "found.n_words", F.explode("found.blocks").alias("block"))
+    hits = found.select("*", F.posexplode(F.concat("block.grams", F.array(mark))).alias("in_block", "gram"))
+    start, end = F.get("block.starts", F.col("in_block")), F.get("block.starts", F.col("in_block") + GRAM)
+    same = F.substring("block.words", start + 1, end - start) == F.col("gram_words")
+    at = F.col("block.first") + F.col("in_block")
     hits = (hits.join(F.broadcast(known), "gram").where(F.col("gram_words").isNull() | same)
-            .select("row_id", "doc_id", F.col("found.n_words").alias("n_words"), "template", "kind", "label", "grams", "at",
-                    (F.col("at") - F.col("place")).cast("bigint").alias("diagonal")))
+            .select("row_id", "doc_id", "n_words", "template", "kind", "label", "grams", at.alias("at"), (at - F.col("place")).alias("diagonal")))
 
     row = ["row_id", "doc_id", "n_words"]
     match = [*row, "template", "kind", "label", "grams"]
@@ -138,10 +150,18 @@ def license_notices(docs: DataFrame, phrases_: dict[str, str] = PHRASES, notices
     total = F.sum(F.when(accepted, F.col("votes"))).over(Window.partitionBy(*row, "template"))
     spans = spans.withColumn("share", share).withColumn("total", total)
     fit = F.struct("votes", "total", (F.col("share") == 1).alias("whole"))
-    found = spans.groupBy(*row).agg(
-        F.sum("places").alias("n_base"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),
-        F.array_sort(F.collect_set(F.when(F.col("places") > 0, F.col("label")))).alias("base"),
-        F.collect_list(F.when(accepted, F.struct("label", "first", "last", "share", fit.alias("fit")))).alias("found"))
+    match = F.when(accepted, F.struct("label", "first", "last", "share", fit.alias("fit")))
+
+    # Matches meet in the stretches of text that they touch; each is judged where its middle stands,
+    # which every match that covers more than half of it covers too.
+    stretch = lambda word: F.floor(word / F.lit(BLOCK_WORDS))
+    middle = lambda one: stretch(F.floor((one["first"] + one["last"]) / 2))
+    touched = F.when(accepted, F.sequence(stretch(F.col("first")), stretch(F.col("last")))).otherwise(F.array(F.lit(0).cast("bigint")))
+    spans = spans.select("*", match.alias("match"), F.explode(touched).alias("stretch"))
+    own = F.col("match").isNull() | (middle(F.col("match")) == F.col("stretch"))
+    around = spans.groupBy(*row, "stretch").agg(
+        F.sum(F.when(own, F.col("places"))).alias("places"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),
+        F.collect_set(F.when(F.col("places") > 0, F.col("label"))).alias("base"), F.collect_list("match").alias("found"))
 
     def outdone(one: Column) -> Column:
         """Whether another licence fits better where most of this match stands."""
@@ -149,11 +169,15 @@ def license_notices(docs: DataFrame, phrases_: dict[str, str] = PHRASES, notices
         return F.exists("found", lambda other: (other["label"] != one["label"]) & (other["fit"] > one["fit"])
                         & (common(other) * 2 > one["last"] - one["first"] + 1))
 
-    best = found.withColumn("best", F.filter("found", lambda one: ~outdone(one)))
-    labels = F.array_sort(F.array_union("base", F.col("best.label")))
-    score = F.when(F.size("base") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("best.share"), F.lit(0.0)))
-    return best.select("doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),
-                       F.array_join(labels, ",").alias("labels"), score.alias("score"))
+    best = around.withColumn("best", F.filter("found", lambda one: (middle(one) == F.col("stretch")) & ~outdone(one)))
+    found = best.groupBy(*row).agg(
+        F.coalesce(F.sum("places"), F.lit(0)).alias("n_base"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("base")))).alias("base"),
+        F.array_distinct(F.flatten(F.collect_list("best.label"))).alias("fitting"), F.max(F.array_max("best.share")).alias("share"))
+    labels = F.array_sort(F.array_union("base", "fitting"))
+    score = F.when(F.size("base") > 0, F.lit(1.0)).otherwise(F.coalesce("share", F.lit(0.0)))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),
+                        F.array_join(labels, ",").alias("labels"), score.alias("score"))
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
