@@ -51,38 +51,29 @@ DIAGONAL_GAP = 4
 #: Phrases of a licence text that make a passage, how many of them must at least stand in one run
 #: on a diagonal, and how many words apart phrases of a run may begin.
 PASSAGE, PASSAGE_RUN, RUN_GAP = 30, 5, 5
-#: Words of a text that are handled together.
+#: Words of a text that are kept, and whose matches are judged, together.
 BLOCK_WORDS = 1_024
 
 
-def _phrase_blocks(texts: pa.Array) -> pa.Array:
-    """Number of words of every text, and its phrases in blocks.
+def _phrases(texts: pa.Array) -> pa.Array:
+    """Number of words of every text, hash of each phrase, and the words themselves.
 
-    A block holds the hashes of its phrases, the number of its first word, its words in lower
-    case with a space after each, and where each of them starts.  So a phrase can be read
-    without touching the rest of a long text.  A text without phrases has one block.
+    Words are in lower case with a space after each; ``ends`` tells where each of them ends.
+    They come in blocks, so that a phrase can be read without touching the rest of a long text.
     """
     out = []
     for part in text_slices(texts):
         words = find_words(pc.ascii_lower(part), ALPHANUMERIC)
         hashes, at = phrases(words, tuple(range(1, GRAM)))
         spaced = np.insert(words.data, words.end, ord(" "))[np.insert(ALPHANUMERIC.word[words.data], words.end, True)]
-        starts = np.append(0, np.cumsum(words.end - words.start + 1))
-        n_words = np.diff(words.first)
-        blocks = np.maximum(1, -(-n_words // BLOCK_WORDS))
-        until = np.append(0, np.cumsum(blocks))
-        number = np.arange(until[-1]) - np.repeat(until[:-1], blocks)
-        first = np.repeat(words.first[:-1], blocks) + number * BLOCK_WORDS
-        last = np.minimum(first + BLOCK_WORDS + GRAM - 1, np.repeat(words.first[1:], blocks))
-        ranges = list(zip(first.tolist(), last.tolist()))
-        block = pa.StructArray.from_arrays(
-            [pa.array(number * BLOCK_WORDS), pa.array([spaced[starts[i]:starts[j]].tobytes() for i, j in ranges], pa.binary()),
-             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(last - first + 1)), pa.int32()),
-                                      pa.array(np.concatenate([starts[i:j + 1] - starts[i] for i, j in ranges]), pa.int32())),
-             pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(at, first), len(at)), pa.int32()), pa.array(hashes.view(np.int64)))],
-            ["first", "words", "starts", "grams"])
-        out.append(pa.StructArray.from_arrays([pa.array(n_words), pa.ListArray.from_arrays(pa.array(until, pa.int32()), block)],
-                                              ["n_words", "blocks"]))
+        edges, n_words = np.append(0, np.cumsum(words.end - words.start + 1)), np.diff(words.first)
+        first = pa.array(words.first, pa.int32())
+        blocks = [[spaced[edges[i]:edges[min(i + BLOCK_WORDS + GRAM - 1, end)]].tobytes() for i in range(start, end, BLOCK_WORDS)]
+                  for start, end in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
+        out.append(pa.StructArray.from_arrays(
+            [pa.array(n_words), pa.ListArray.from_arrays(pa.array(np.searchsorted(at, words.first), pa.int32()), pa.array(hashes.view(np.int64))),
+             pa.ListArray.from_arrays(first, pa.array(edges[1:] - np.repeat(edges[words.first[:-1]], n_words), pa.int32())),
+             pa.array(blocks, pa.list_(pa.binary()))], ["n_words", "grams", "ends", "words"]))
     return pa.concat_arrays(out)
 
 
@@ -97,12 +88,12 @@ def templates(spark: SparkSession, kinds: dict[str, dict[str, str]]) -> DataFram
     for kind, texts in kinds.items():
         for text, label in texts.items():
             template += 1
-            found = _phrase_blocks(pa.array([text]))[0].as_py()
-            grams = max(0, found["n_words"] - GRAM + 1)
-            for block in found["blocks"]:
-                starts = block["starts"]
-                rows += [(template, kind, label, gram, block["words"][starts[i]:starts[i + GRAM]], block["first"] + i, grams)
-                         for i, gram in enumerate(block["grams"])]
+            found = _phrases(pa.array([text]))[0].as_py()
+            edges, grams = [0, *found["ends"]], len(found["grams"])
+            for i, gram in enumerate(found["grams"]):
+                block = i // BLOCK_WORDS
+                start, end = (edges[word] - edges[block * BLOCK_WORDS] for word in (i, i + GRAM))
+                rows.append((template, kind, label, gram, found["words"][block][start:end], i, grams))
     return spark.createDataFrame(rows, "template int, kind string, label string, gram bigint, gram_words binary, place int, grams int")
 
 
@@ -119,15 +110,16 @@ def license_notices(docs: DataFrame, phrases_: dict[str, str] = PHRASES, notices
     known = templates(spark, {"phrase": phrases_, "notice": notices, "text": license_texts()})
     known = known.unionByName(spark.createDataFrame([(-1,)], "gram bigint"), allowMissingColumns=True)
     limit_text_batches()
-    blocks = F.arrow_udf(_phrase_blocks, "n_words bigint, blocks array<struct<first: bigint, words: binary, starts: array<int>, grams: array<bigint>>>")
-    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), blocks("text").alias("found"))
-    found = found.select("row_id", "doc_id", "found.n_words", F.explode("found.blocks").alias("block"))
-    hits = found.select("*", F.posexplode(F.concat("block.grams", F.array(mark))).alias("in_block", "gram"))
-    start, end = F.get("block.starts", F.col("in_block")), F.get("block.starts", F.col("in_block") + GRAM)
-    same = F.substring("block.words", start + 1, end - start) == F.col("gram_words")
-    at = F.col("block.first") + F.col("in_block")
+    in_phrases = F.arrow_udf(_phrases, "n_words bigint, grams array<bigint>, ends array<int>, words array<binary>")
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), in_phrases("text").alias("found"))
+    hits = found.select("*", F.posexplode(F.concat("found.grams", F.array(mark))).alias("at", "gram"))
+    block = F.floor(F.col("at") / BLOCK_WORDS).cast("int")
+    edge = lambda word: F.coalesce(F.get("found.ends", word - 1), F.lit(0))
+    same = F.substring(F.get("found.words", block), edge(F.col("at")) - edge(block * BLOCK_WORDS) + 1,
+                       edge(F.col("at") + GRAM) - edge(F.col("at"))) == F.col("gram_words")
     hits = (hits.join(F.broadcast(known), "gram").where(F.col("gram_words").isNull() | same)
-            .select("row_id", "doc_id", "n_words", "template", "kind", "label", "grams", at.alias("at"), (at - F.col("place")).alias("diagonal")))
+            .select("row_id", "doc_id", F.col("found.n_words").alias("n_words"), "template", "kind", "label", "grams", "at",
+                    (F.col("at") - F.col("place")).cast("bigint").alias("diagonal")))
 
     row = ["row_id", "doc_id", "n_words"]
     match = [*row, "template", "kind", "label", "grams"]
