@@ -8,6 +8,8 @@ from __future__ import annotations
 # Point in time the evidence is judged at (UTC).
 DEFAULT_AS_OF = "2024-06-30 23:59:59"
 DEFAULT_AS_OF_DATE = "2024-06-30"
+# The earlier run that score changes are measured against (UTC).
+PREVIOUS_AS_OF = "2024-03-31 23:59:59"
 
 # Windows and caps of the evidence collectors.
 RECENT_DOWNLOAD_DAYS = 90
