@@ -152,52 +152,77 @@ def _verified(pairs: DataFrame, sets: DataFrame, steps: Column | int = 1) -> Dat
             .where(F.col("common") * ALL >= (F.col("size_a") + F.col("size_b") - F.col("common")) * least).select(*pairs.columns))
 
 
-def _common_shingles(shingles: pa.ListArray, split: int) -> np.ndarray:
-    """How many shingles each of the first ``split`` lists shares with each of the others."""
+def _common_shingles(shingles: pa.ListArray, rows: slice, columns: slice) -> np.ndarray:
+    """How many shingles each list of ``rows`` shares with each of ``columns``."""
     row = np.repeat(np.arange(len(shingles)), shingles.value_lengths().to_numpy())
     known, code = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
     order = np.argsort(code, kind="stable")
     row, code = row[order], code[order]
-    common = np.zeros((split, len(shingles) - split), np.float32)
-    for low in range(0, len(known), COUNTED_SHINGLES):
+    common = np.float32(0)
+    for low in range(0, max(len(known), 1), COUNTED_SHINGLES):
         first, last = np.searchsorted(code, [low, low + COUNTED_SHINGLES])
         held = np.zeros((len(shingles), min(COUNTED_SHINGLES, len(known) - low)), np.float32)
         held[row[first:last], code[first:last] - low] = 1
-        common += held[:split] @ held[split:].T
+        common = common + held[rows] @ held[columns].T
     return common.astype(np.int64)
 
 
-def _compared(groups: DataFrame, members: DataFrame) -> DataFrame:
-    """(a, b, links) of the sets in (a, b) pairs of groups, where a group may be paired with itself.
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Each group's sets dealt to ``blocks`` blocks that can be compared in one step."""
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    return (members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group")
+            .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")))
 
-    ``links`` is the number of documents in group ``b`` that set ``a`` is similar to, where there are any.
-    A row may cover a part of the group.
+
+def _each(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+
+def _within(members: DataFrame) -> DataFrame:
+    """Every two blocks of a group, and every block with itself, as ``_compared`` takes them."""
+    block, other = F.col("block"), F.col("other")
+    return _in_blocks(members).withColumn("other", _each("blocks")).select(
+        "group", F.least(block, other).alias("block"), F.greatest(block, other).alias("guest_block"),
+        (block == other).alias("alone"), (block > other).alias("guest"), "set_id", "copies")
+
+
+def _across(members: DataFrame, guests: DataFrame) -> DataFrame:
+    """Every block of a group with every block of its guests, as ``_compared`` takes them.
+
+    The guests of a group come from all groups that may be similar to it.  They are dealt to blocks
+    together, so a group is sent once for about ``BLOCK_SETS`` guests and not once for each group.
     """
-    blocks = members.groupBy("group").agg(F.max("blocks").alias("blocks"))
-    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-    side = lambda name: blocks.select(F.col("group").alias(name), F.col("blocks").alias(f"blocks_{name}"))
-    met = (groups.join(side("a"), "a").join(side("b"), "b").select("a", "b", "blocks_b", every("blocks_a").alias("block_a"))
-           .select("a", "b", "block_a", every("blocks_b").alias("block_b")).where("a <> b or block_a <= block_b"))
-    key = ["a", "b", "block_a", "block_b"]
-    sides = [met.join(members.withColumnsRenamed({"group": name, "block": f"block_{name}"}), [name, f"block_{name}"])
-             .select(*key, F.lit(name == "b").alias("second"), "set_id", "size", "copies", "shingles") for name in ("a", "b")]
+    members, guests = _in_blocks(members), _in_blocks(guests)
+    count = lambda rows: rows.select("group", F.col("blocks").alias("others")).distinct()
+    met = lambda rows, block, guest_block, guest: rows.select(
+        "group", block.alias("block"), guest_block.alias("guest_block"), F.lit(False).alias("alone"), F.lit(guest).alias("guest"),
+        "set_id", "copies")
+    return (met(members.join(count(guests), "group"), F.col("block"), _each("others"), False)
+            .union(met(guests.join(count(members), "group"), _each("others"), F.col("block"), True)))
+
 
+def _compared(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, links): set ``a`` is similar to ``links`` documents in, or among the guests of, group ``b``.
+
+    Sets with equal (group, block, guest_block) meet: guests with the others, or all with each
+    other where the block is ``alone``.  A row may cover a part of the group; there is none without links.
+    """
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("second").combine_chunks()
+        table = table.sort_by("guest").combine_chunks()
         ids, size, copies = (table[c].to_numpy() for c in ("set_id", "size", "copies"))
-        split = len(ids) - int(table["second"].to_numpy().sum())
-        common = _common_shingles(table["shingles"].combine_chunks(), split)
-        near = common * ALL >= (size[:split, None] + size[None, split:] - common) * COMMON
-        near &= ids[:split, None] != ids[None, split:]
-        a, b, block_a, block_b = (table[c][0].as_py() for c in key)
-        links, other = near @ copies[split:], np.full(len(ids), b)
-        if (a, block_a) != (b, block_b):
-            links = np.append(links, copies[:split] @ near)
-            other[split:] = a
+        split, alone = len(ids) - int(table["guest"].to_numpy().sum()), table["alone"][0].as_py()
+        rows, columns = slice(split), slice(0 if alone else split, None)
+        common = _common_shingles(table["shingles"].combine_chunks(), rows, columns)
+        near = common * ALL >= (size[rows, None] + size[None, columns] - common) * COMMON
+        near &= ids[rows, None] != ids[None, columns]
+        links = near @ copies[columns]
+        if not alone:
+            links = np.append(links, copies[rows] @ near)
         found = np.flatnonzero(links)
-        return pa.table({"a": ids[found], "b": other[found], "links": links[found]})
+        return pa.table({"a": ids[found], "b": np.full(len(found), table["group"][0].as_py()), "links": links[found]})
 
-    return sides[0].union(sides[1]).groupBy(*key).applyInArrow(compare, "a bigint, b bigint, links bigint")
+    return (met.join(sets.select("set_id", "size", "shingles"), "set_id").groupBy("group", "block", "guest_block")
+            .applyInArrow(compare, "a bigint, b bigint, links bigint"))
 
 
 def similar_sets(sets: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -221,11 +246,7 @@ def similar_sets(sets: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFra
     first = links.groupBy(F.col("a").alias("set_id")).agg(F.min("b").alias("head"))
     placed = stored(sets.select("set_id", "size").join(first, "set_id", "left").join(copies, "set_id")
                     .select("set_id", "size", "copies", F.coalesce("head", "set_id").alias("group")), "placed")
-    groups = placed.groupBy("group").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.min("set_id").alias("low"),
-                                         F.max("set_id").alias("high"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    members = (placed.join(groups.select("group", blocks.alias("blocks")), "group")
-               .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")).join(sets.select("set_id", "shingles"), "set_id"))
+    groups = placed.groupBy("group").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
 
     # Two similar sets meet in the list of the first shingle that both have, and so do their groups.
     lists = stored(entries.join(placed.select("set_id", "group"), "set_id").groupBy("shingle", "group").agg(
@@ -237,14 +258,18 @@ def similar_sets(sets: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFra
     pairs = lists.alias("x").join(lists.alias("y"), (x("shingle") == y("shingle")) & (x("group") < y("group")) & possible)
     pairs = pairs.groupBy(x("group").alias("a"), y("group").alias("b")).agg(F.max(1 + x("led") + y("led")).alias("steps"))
     close = stored(_verified(pairs, sets, F.col("steps")), "close")
-    across = stored(_compared(close.where("steps > 1").select("a", "b"), members), "across")
+    n = lambda name: groups.select(F.col("group").alias(name), F.struct("n", "group").alias(f"n_{name}"))
+    visits = close.where("steps > 1").join(n("a"), "a").join(n("b"), "b").select(
+        F.greatest("n_a", "n_b")["group"].alias("host"), F.least("n_a", "n_b")["group"].alias("group"))
+    guests = visits.join(placed, "group").drop("group").withColumnRenamed("host", "group")
+    across = stored(_compared(_across(placed, guests), sets), "across")
     # Where only the heads can be similar, they have been compared already.
     single = close.where("steps = 1").select("a", "b")
     components = connected_components(links.union(single).union(across.select("a", "b")))
 
     # So have the two sets of a head with one other.
     couple = (F.col("n") == 2) & (F.col("low") == F.col("group"))
-    within = _compared(groups.where((F.col("n") > 1) & ~couple).select(F.col("group").alias("a"), F.col("group").alias("b")), members)
+    within = _compared(_within(placed.join(groups.where((F.col("n") > 1) & ~couple).select("group"), "group")), sets)
     known = single.union(groups.where(couple).select("low", "high"))
     known = known.union(known.select("b", "a")).join(copies.select(F.col("set_id").alias("b"), "copies"), "b").select("a", "b", "copies")
     counts = known.union(across).union(within).groupBy(F.col("a").alias("set_id")).agg(F.sum("copies").alias("links"))

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from repopulse.llm import jaccard_join
 from repopulse.llm.components import connected_components
@@ -111,6 +112,14 @@ def test_every_similar_document_is_counted(spark, tmp_path, monkeypatch, block):
     assert any(0 < expected[i] < sizes[group[i]] - 1 for i in sets)
 
 
+def test_large_group_is_sent_once_for_guests_of_many_groups(spark):
+    members = spark.createDataFrame([(i, 9, 1, 0) for i in range(200)], "set_id long, size long, copies long, group long")
+    guests = members.where("set_id < 100").withColumn("set_id", F.col("set_id") + 1000)
+    met = jaccard_join._across(members, guests).collect()
+    assert sorted((r.set_id, r.guest) for r in met) == [(i, False) for i in range(200)] + [(i, True) for i in range(1000, 1100)]
+    assert len({(r.group, r.block, r.guest_block) for r in met}) == 1
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(129, 129), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
