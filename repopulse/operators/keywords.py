@@ -12,7 +12,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,12 +52,20 @@ def hashing_encoder(dim: int = 64, n: int = 3) -> Encoder:
 _HASH_MULTIPLIER = 1_000_003
 
 
-def candidate_words(docs: DataFrame, stop_words=params.STOP_WORDS) -> DataFrame:
-    """Distinct lower-case words of two or more word characters per document, less stop words."""
-    words = F.regexp_extract_all(F.lower(F.col("content")), F.lit(r"(?U)\w+"), 0)
+#: Documents that are ranked together, on average; their distinct words and the words' vectors are held at once.
+CHUNK_DOCUMENTS = 2_000
+
+
+def distinct_words(content: str, stop_words=params.STOP_WORDS) -> Column:
+    """Distinct lower-case words of two or more word characters in a text column, less stop words."""
+    words = F.regexp_extract_all(F.lower(F.col(content)), F.lit(r"(?U)\w+"), 0)
     stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    kept = F.array_except(F.filter(words, lambda w: F.length(w) >= 2), stops)
-    return docs.select("full_name", "path", F.explode(kept).alias("word"))
+    return F.array_except(F.filter(words, lambda w: F.length(w) >= 2), stops)
+
+
+def candidate_words(docs: DataFrame, stop_words=params.STOP_WORDS) -> DataFrame:
+    """One row per document and distinct word, with the document's columns other than ``content``."""
+    return docs.select(*[c for c in docs.columns if c != "content"], F.explode(distinct_words("content", stop_words)).alias("word"))
 
 
 def embed(df: DataFrame, text_col: str, encoder: Encoder, name: str = "embedding") -> DataFrame:
@@ -88,29 +98,71 @@ def readme_documents(repo_files: DataFrame) -> DataFrame:
 def embedded_corpus(docs: DataFrame, encoder: Encoder, stop_words=params.STOP_WORDS):
     """(document vectors, candidate rows, word vectors) for the documents given."""
     cands = candidate_words(docs, stop_words)
-    doc_vecs = embed(docs.select("full_name", "path", "content"), "content", encoder).drop("content")
+    doc_vecs = embed(docs, "content", encoder).drop("content")
     word_vecs = embed(cands.select("word").distinct(), "word", encoder)
     return doc_vecs, cands, word_vecs
 
 
+def _matrix(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as rows, zeros where NULL, and which of them are not NULL."""
+    known = vectors.is_valid().to_numpy()
+    flat = pc.list_flatten(vectors.drop_null()).to_numpy()
+    rows = np.zeros((len(known), len(flat) // max(known.sum(), 1)))
+    rows[known] = flat.reshape(known.sum(), -1) if len(flat) else 0
+    return rows, known
+
+
+def _ranked(docs: pa.Table, words: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest of each document's words, given the unit vectors of the documents and of all their words."""
+    words = words.sort_by("word")
+    (doc_units, doc_known), (units, known) = _matrix(docs["unit"]), _matrix(words["unit"])
+    lists = docs["words"].combine_chunks()
+    places = pc.index_in(pc.list_flatten(lists), value_set=words["word"].combine_chunks()).to_numpy()
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+    of_doc, of_word, similarity, missing, rank = [], [], [], [], []
+    for doc, held in enumerate(np.split(places, ends[:-1])):
+        valid = known[held] & doc_known[doc]
+        cosines = np.zeros(len(held))
+        if valid.any():
+            # A running sum adds in order, so equal vectors tie exactly.
+            cosines = np.cumsum(units[held] * doc_units[doc], axis=1)[:, -1]
+        best = np.lexsort((held, -np.where(np.isnan(cosines), np.inf, cosines), ~valid))[:k]
+        of_doc.append(np.full(len(best), doc))
+        of_word.append(held[best])
+        similarity.append(cosines[best])
+        missing.append(~valid[best])
+        rank.append(np.arange(1, len(best) + 1))
+    chosen = docs.select(["full_name", "path"]).take(np.concatenate(of_doc))
+    return (chosen.append_column("word", words["word"].take(np.concatenate(of_word)))
+            .append_column("similarity", pa.array(np.concatenate(similarity), mask=np.concatenate(missing)))
+            .append_column("rank", pa.array(np.concatenate(rank), pa.int32())))
+
+
+def chunk_words(cands: DataFrame, word_vecs: DataFrame) -> DataFrame:
+    """(word_chunk, word, unit) of the distinct words of each chunk, with their vectors scaled to length 1."""
+    units = word_vecs.select("word", unit_vector(F.col("embedding")).alias("unit"))
+    return cands.select(F.col("chunk").alias("word_chunk"), "word").distinct().join(units, "word")
+
+
 def nearest_keywords(docs: DataFrame, encoder: Encoder, k: int = params.TOPK_KEYWORDS,
                      stop_words=params.STOP_WORDS) -> DataFrame:
-    """Per document, the ``k`` candidate words nearest its vector by cosine, ranked from 1."""
-    # Each document fans out into one row per candidate word, so its partitions are set by
-    # count (a number is kept as given by adaptive execution) rather than by their small size
-    # in bytes.  The keys are listed path first: the same keys in the order of the document
-    # aggregate below would make this shuffle look redundant and be dropped.
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.repartition(n, "path", "full_name")
+    """Per document, the ``k`` candidate words nearest its vector by cosine, ranked from 1.
+
+    Documents are dealt to chunks.  A word is encoded once, and its vector is sent once to each
+    chunk that holds the word instead of once to each document.  Documents without a name or
+    path are left out.
+    """
+    docs = docs.where(F.col("full_name").isNotNull() & F.col("path").isNotNull())
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = max(partitions, docs.count() // CHUNK_DOCUMENTS)
+    # Adaptive execution keeps a number of partitions that is given, however few bytes they have.
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("full_name", "path"), F.lit(chunks))).repartition(partitions, "chunk")
+    docs = docs.withColumn("words", distinct_words("content", stop_words))
     doc_vecs, cands, word_vecs = embedded_corpus(docs, encoder, stop_words)
-    # Vectors are scaled to unit length once each, so a pair's cosine is one dot product.
-    words = word_vecs.select("word", unit_vector(F.col("embedding")).alias("unit"))
-    doc_units = doc_vecs.select("full_name", "path", unit_vector(F.col("embedding")).alias("doc_unit"))
-    scored = (cands.join(words, "word").join(doc_units, ["full_name", "path"])
-              .withColumn("similarity", dot(F.col("doc_unit"), F.col("unit"))))
-    w = Window.partitionBy("full_name", "path").orderBy(F.col("similarity").desc_nulls_last(), F.col("word"))
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("full_name", "path", "word", "similarity", "rank"))
+    words = chunk_words(cands, word_vecs)
+    documents = doc_vecs.select("chunk", "full_name", "path", "words", unit_vector(F.col("embedding")).alias("unit"))
+    return documents.groupBy("chunk").cogroup(words.groupBy("word_chunk")).applyInArrow(
+        lambda docs, words: _ranked(docs, words, k), "full_name string, path string, word string, similarity double, rank int")
 
 
 def governance_documents(repo_files: DataFrame, keywords=params.GOVERNANCE_KEYWORDS) -> DataFrame:

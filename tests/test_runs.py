@@ -174,6 +174,24 @@ def test_keyword_topk_matches_brute_force(spark):
         assert got[got.full_name == name].sort_values("rank")["word"].tolist() == best
 
 
+def test_word_vectors_are_sent_once_to_each_chunk(spark):
+    cands = spark.createDataFrame([(doc % 2, doc, word) for doc in range(40) for word in ("fast", "parser")], "chunk long, doc long, word string")
+    vectors = spark.createDataFrame([("fast", [3.0, 4.0]), ("parser", [0.0, 0.0])], "word string, embedding array<float>")
+    got = keywords.chunk_words(cands, vectors).collect()
+    assert sorted((r.word_chunk, r.word, r.unit) for r in got) == [
+        (0, "fast", [0.6, 0.8]), (0, "parser", None), (1, "fast", [0.6, 0.8]), (1, "parser", None)]
+
+
+def test_keywords_without_a_vector_rank_last_and_ties_go_by_word(spark):
+    def encode(texts: pd.Series) -> list:
+        return [[0.0, 0.0] if text == "aa" else [1.0, 2.0] for text in texts]
+
+    docs = spark.createDataFrame([("o/a", "README.md", "cc aa bb"), ("o/b", "README.md", "aa"), ("o/c", "README.md", "")],
+                                 "full_name string, path string, content string")
+    got = {(r.full_name, r["rank"]): (r.word, r.similarity and round(r.similarity, 9)) for r in keywords.nearest_keywords(docs, encode).collect()}
+    assert got == {("o/a", 1): ("bb", 1.0), ("o/a", 2): ("cc", 1.0), ("o/a", 3): ("aa", None), ("o/b", 1): ("aa", None)}
+
+
 @pytest.mark.parametrize("stretch", [1, 10, 1000])
 def test_previous_in_group_matches_lag(spark, stretch):
     # One hot group holds most rows, so it has many stretches; NULL order values sort last.
