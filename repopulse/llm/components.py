@@ -13,9 +13,10 @@ from repopulse.session import cut_lineage
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node of a frame of (a, b) links; component is one of its nodes.
 
-    Each round orders the nodes at random, gives every node to the first one among itself and
-    its neighbours, and keeps the links between those.  The number of nodes shrinks by a
-    constant factor a round whatever the graph looks like.  Equal links and loops do no harm.
+    Each round orders the nodes at random, gives every node to the first one within two links
+    of it, and keeps the links between those.  The number of nodes shrinks by a constant
+    factor a round whatever the graph looks like, and a node with all its neighbours becomes
+    one at once, however many they are.  Equal links and loops do no harm.
     """
     spark = links.sparkSession
     links = cut_lineage(links.select("a", "b").where("a <> b").distinct())
@@ -23,8 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         order = lambda node: F.struct(F.xxhash64(F.lit(len(steps)), node), F.col(node).alias("node"))
-        first = both.groupBy("a").agg(F.min(order("b")).alias("other"))
-        step = cut_lineage(first.select(F.col("a").alias("node"), F.least(order("a"), "other")["node"].alias("next")))
+        near = both.groupBy("a").agg(F.min(order("b")).alias("other")).select(F.col("a").alias("b"), F.least(order("a"), "other").alias("first"))
+        step = cut_lineage(both.join(near, "b").groupBy(F.col("a").alias("node")).agg(F.min("first")["node"].alias("next")))
         steps.append(step)
         for end in ("a", "b"):
             links = links.join(step.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("next", end)

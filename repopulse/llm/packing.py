@@ -238,7 +238,8 @@ def packed_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Pieces of all documents with their place in training sequences of at most 1024 tokens."""
     windows = docs.select("doc_id", token_windows("text", tokenizer_file).alias("windows"))
     tokens = F.element_at("windows", -1)
-    pieces = windows.select("doc_id", (tokens["start"] + tokens["length"]).alias("doc_tokens"), F.inline("windows"))
+    # Every document has a window.  A plain inline would first filter by their number, for which Spark encodes each text once more.
+    pieces = windows.select("doc_id", (tokens["start"] + tokens["length"]).alias("doc_tokens"), F.inline_outer("windows"))
     return pack(stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces"))
 
 

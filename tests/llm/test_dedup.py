@@ -128,6 +128,17 @@ def test_components_of_chains_and_stars(spark):
     assert {(found[a] == found[b]) == (expected[a] == expected[b]) for a, b in combinations(found, 2)} == {True}
 
 
+def test_large_star_takes_one_round(spark, monkeypatch):
+    from repopulse.llm import components as module
+
+    steps, cut_lineage = [], module.cut_lineage
+    monkeypatch.setattr(module, "cut_lineage", lambda df: steps.append(df) or cut_lineage(df))
+    links = spark.range(1, 501).selectExpr("0L as a", "id as b")
+    found = connected_components(links).collect()
+    assert len(found) == 501 and len({r.component for r in found}) == 1
+    assert len(steps) == 3
+
+
 @pytest.mark.parametrize("copies", [1, 5])
 def test_near_vectors_match_all_pairs(spark, copies):
     random = np.random.RandomState(2)
