@@ -167,11 +167,13 @@ def _common_shingles(shingles: pa.ListArray, rows: slice, columns: slice) -> np.
     return common.astype(np.int64)
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Each group's sets dealt to ``blocks`` blocks that can be compared in one step."""
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
-    return (members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group")
-            .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")))
+def _block_count() -> Column:
+    """To how many blocks a group's sets are dealt, so that two blocks can be compared in one step."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), blocks).cast("int")
 
 
 def _each(blocks: str) -> Column:
@@ -179,9 +181,9 @@ def _each(blocks: str) -> Column:
 
 
 def _within(members: DataFrame) -> DataFrame:
-    """Every two blocks of a group, and every block with itself, as ``_compared`` takes them."""
+    """Every two of a group's ``blocks``, and every block with itself, as ``_compared`` takes them."""
     block, other = F.col("block"), F.col("other")
-    return _in_blocks(members).withColumn("other", _each("blocks")).select(
+    return members.withColumn("block", _block("blocks")).withColumn("other", _each("blocks")).select(
         "group", F.least(block, other).alias("block"), F.greatest(block, other).alias("guest_block"),
         (block == other).alias("alone"), (block > other).alias("guest"), "set_id", "copies")
 
@@ -192,13 +194,12 @@ def _across(members: DataFrame, guests: DataFrame) -> DataFrame:
     The guests of a group come from all groups that may be similar to it.  They are dealt to blocks
     together, so a group is sent once for about ``BLOCK_SETS`` guests and not once for each group.
     """
-    members, guests = _in_blocks(members), _in_blocks(guests)
-    count = lambda rows: rows.select("group", F.col("blocks").alias("others")).distinct()
-    met = lambda rows, block, guest_block, guest: rows.select(
+    count = lambda rows, name: rows.groupBy("group").agg(_block_count().alias(name))
+    hosts = count(members, "blocks").join(count(guests, "others"), "group")
+    met = lambda rows, block, guest_block, guest: rows.join(hosts, "group").select(
         "group", block.alias("block"), guest_block.alias("guest_block"), F.lit(False).alias("alone"), F.lit(guest).alias("guest"),
         "set_id", "copies")
-    return (met(members.join(count(guests), "group"), F.col("block"), _each("others"), False)
-            .union(met(guests.join(count(members), "group"), _each("others"), F.col("block"), True)))
+    return met(members, _block("blocks"), _each("others"), False).union(met(guests, _each("blocks"), _block("others"), True))
 
 
 def _compared(met: DataFrame, sets: DataFrame) -> DataFrame:
@@ -226,10 +227,10 @@ def _compared(met: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(node, component) of all linked sets of a fixed frame from ``linkable_sets``, and (set_id, links).
+    """(set_id, first, component) of every set of a fixed frame from ``linkable_sets``, and (set_id, links).
 
-    ``copies`` has the number of documents of each set_id; ``links`` counts the documents of
-    all other sets that a set is similar to.
+    ``copies`` has the number of documents of each set_id and the ``first`` of them; ``links``
+    counts the documents of all other sets that a set is similar to.
     """
     indexed = (F.col("size") - F.ceil(F.col("size") * COMMON / ALL) + 1 - F.col("unshared")).cast("int")
     entries = sets.select("set_id", "size", "unshared", F.posexplode(F.slice("shingles", F.lit(1), indexed)).alias("nth", "shingle"))
@@ -240,18 +241,18 @@ def similar_sets(sets: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFra
     with_head = entries.join(heads, "shingle").where(F.col("set_id") != F.col("head.set_id"))
     pairs = with_head.where(sizes_allow(F.col("size"), F.col("head.size"))).select(
         F.col("set_id").alias("a"), F.col("head.set_id").alias("b")).distinct()
-    links = stored(_verified(pairs, sets), "links")
 
     # A set belongs to the first head that it is similar to, or is a group of its own.
-    first = links.groupBy(F.col("a").alias("set_id")).agg(F.min("b").alias("head"))
+    first = _verified(pairs, sets).groupBy(F.col("a").alias("set_id")).agg(F.min("b").alias("head"))
     placed = stored(sets.select("set_id", "size").join(first, "set_id", "left").join(copies, "set_id")
-                    .select("set_id", "size", "copies", F.coalesce("head", "set_id").alias("group")), "placed")
-    groups = placed.groupBy("group").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+                    .select("set_id", "size", "copies", "first", F.coalesce("head", "set_id").alias("group")), "placed")
+    groups = placed.groupBy("group").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"),
+                                         _block_count().alias("blocks"))
 
     # Two similar sets meet in the list of the first shingle that both have, and so do their groups.
-    lists = stored(entries.join(placed.select("set_id", "group"), "set_id").groupBy("shingle", "group").agg(
+    lists = entries.join(placed.select("set_id", "group"), "set_id").groupBy("shingle", "group").agg(
         F.min("size").alias("low"), F.max("size").alias("high"), F.max("rest").alias("rest"),
-        F.max((F.col("set_id") != F.col("group")).cast("int")).alias("led")), "lists")
+        F.max((F.col("set_id") != F.col("group")).cast("int")).alias("led"))
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     possible = ((x("high") * ALL >= y("low") * COMMON) & (y("high") * ALL >= x("low") * COMMON)
                 & (F.least(x("rest"), y("rest")) * (ALL + COMMON) >= (x("low") + y("low")) * COMMON))
@@ -265,31 +266,32 @@ def similar_sets(sets: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFra
     across = stored(_compared(_across(placed, guests), sets), "across")
     # Where only the heads can be similar, they have been compared already.
     single = close.where("steps = 1").select("a", "b")
-    components = connected_components(links.union(single).union(across.select("a", "b")))
 
-    # So have the two sets of a head with one other.
+    # Groups are linked where any of their sets are.  That joins all that is linked, as every set is similar to its
+    # group's head: a head that belongs to another group itself is similar to sets of both.
+    linked = across.join(placed.select(F.col("set_id").alias("a"), "group"), "a").select("group", "b")
+    components = connected_components(single.union(linked).toDF("a", "b")).withColumnRenamed("node", "group")
+    components = placed.join(components, "group", "left").select("set_id", "first", F.coalesce("component", "group").alias("component"))
+
+    # The two sets of a head with one other have been compared already, too.
     couple = (F.col("n") == 2) & (F.col("low") == F.col("group"))
-    within = _compared(_within(placed.join(groups.where((F.col("n") > 1) & ~couple).select("group"), "group")), sets)
+    within = _compared(_within(placed.join(groups.where((F.col("n") > 1) & ~couple).select("group", "blocks"), "group")), sets)
     known = single.union(groups.where(couple).select("low", "high"))
-    known = known.union(known.select("b", "a")).join(copies.select(F.col("set_id").alias("b"), "copies"), "b").select("a", "b", "copies")
+    known = known.union(known.select("b", "a")).join(placed.select(F.col("set_id").alias("b"), "copies"), "b").select("a", "b", "copies")
     counts = known.union(across).union(within).groupBy(F.col("a").alias("set_id")).agg(F.sum("copies").alias("links"))
     return components, counts
 
 
-def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """doc_id, text_hash, n_shingles, set_id and group of every document, and (set_id, n_links)."""
+def _linked(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """doc_id, text_hash, n_shingles and set_id of every document, (set_id, copies, first), and what ``similar_sets`` returns."""
     limit_text_batches()
     numbers = F.arrow_udf(_set_numbers, "size bigint, set_id bigint")
     rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), numbers("text").alias("found"))
                   .select("doc_id", "text_hash", F.col("found.size").alias("n_shingles"), "found.set_id"), "sets")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     sets = stored(linkable_sets(docs.select("text"), 1 + total // BUCKET_SHINGLES), "linkable")
-    copies = rows.where("n_shingles > 0").groupBy("set_id").agg(F.count("*").alias("copies"))
-    components, counts = similar_sets(sets, copies)
-    group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
-    grouped = rows.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", group).drop("component")
-    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    return grouped, copies.join(counts, "set_id", "left").select("set_id", n_links)
+    copies = rows.where("n_shingles > 0").groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+    return rows, copies, *similar_sets(sets, copies)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -299,13 +301,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     them.  component_id is the smallest doc_id that links lead to.  Documents without words,
     null texts among them, are linked with nothing and have no group.
     """
-    rows, counts = _grouped(docs)
-    worded = rows.where("group is not null").join(counts, "set_id")
-    smallest = worded.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    linked = worded.join(smallest, "group").select("doc_id", "text_hash", "n_shingles", "component_id", "n_links", "group")
+    rows, copies, components, counts = _linked(docs)
+    smallest = components.groupBy("component").agg(F.min("first").alias("smallest"))
+    linked = components.drop("first").join(smallest, "component").join(counts, "set_id", "left")
+    of_set = copies.join(linked, "set_id", "left").select(
+        "set_id", F.coalesce("smallest", "first").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "set_id").alias("group"))
+    worded = rows.where("n_shingles > 0").join(of_set, "set_id").select(
+        "doc_id", "text_hash", "n_shingles", "component_id", "n_links", "group")
     none = F.lit(None).cast("bigint")
-    alone = rows.where("group is null").select("doc_id", "text_hash", "n_shingles", "doc_id", F.lit(0).cast("bigint"), none)
-    return linked.union(alone)
+    return worded.union(rows.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", "doc_id", F.lit(0).cast("bigint"), none))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
@@ -314,7 +319,9 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     Documents without a group all stay.  Rows that agree in doc_id and text stay or go together.
     """
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash"))
-    grouped = stored(_grouped(docs)[0].where("group is not null").select("group", order.alias("row")), "groups")
+    rows, _, components, _ = _linked(docs)
+    grouped = stored(rows.where("n_shingles > 0").join(components, "set_id", "left")
+                     .select(F.coalesce("component", "set_id").alias("group"), order.alias("row")), "groups")
     first = grouped.groupBy("group").agg(F.min("row").alias("first"))
     dropped = grouped.join(first, "group").where("row <> first").select(F.col("row.doc_id").alias("gone"), F.col("row.text_hash").alias("gone_text"))
     return docs.join(dropped, (F.xxhash64(docs["text"]) == dropped["gone_text"]) & docs["doc_id"].eqNullSafe(dropped["gone"]), "left_anti")

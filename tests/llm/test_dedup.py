@@ -120,6 +120,16 @@ def test_large_group_is_sent_once_for_guests_of_many_groups(spark):
     assert len({(r.group, r.block, r.guest_block) for r in met}) == 1
 
 
+def test_group_around_one_head_is_not_searched_for_components(spark, tmp_path, monkeypatch):
+    searched = []
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: searched.append(links.where("a <> b").count()) or connected_components(links))
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*words[:i], "new", *words[i + 1:]])) for i in range(60)]
+    found = document_similarity(spark, save(spark, tmp_path, rows)).collect()
+    assert {(r.component_id, r.n_links) for r in found} == {(0, 59)} and len(found) == 60
+    assert searched == [0]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(129, 129), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
